@@ -32,8 +32,15 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "nullValue": "",
     "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# On reading, an unquoted empty field is null and a quoted one the empty
+# string; the null marker is set to a character no text field holds, so the
+# empty string is not folded into null.
+_READ_OPTIONS = {"inferSchema": "false", "emptyValue": "", "nullValue": "\u0000"}
+
 _TYPES = {
     "sitp_count": parse_count,
     "sitp_score": parse_score,
@@ -55,7 +62,7 @@ def write_csv(df: DataFrame, path: str) -> str:
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, named by the header; a missing table is an error."""
     try:
-        df = spark.read.options(**{**CSV_OPTIONS, "inferSchema": "false", "emptyValue": ""}).csv(path)
+        df = spark.read.options(**{**CSV_OPTIONS, **_READ_OPTIONS}).csv(path)
     except AnalysisException as exc:
         raise FileNotFoundError(f"no indicator table at {path}") from exc
     return df
