@@ -55,6 +55,12 @@ def counts_per_block(blocks: DataFrame, pair_rows: DataFrame,
     )
 
 
+def _coded_counts_per_block(blocks: DataFrame, pair_rows: DataFrame, layers) -> DataFrame:
+    """Per-block counts for block rows with a code; rows without one give nothing."""
+    coded = F.col("mancodigo").isNotNull()
+    return counts_per_block(blocks.where(coded), pair_rows.where(coded), layers)
+
+
 def counts_per_code(blocks: DataFrame, pair_rows: DataFrame, floor_one: bool = False,
                     layers=config.AMENITY_LAYERS) -> DataFrame:
     """mancodigo, layer, count over non-null codes; repeated codes add up.
@@ -62,7 +68,7 @@ def counts_per_code(blocks: DataFrame, pair_rows: DataFrame, floor_one: bool = F
     With ``floor_one`` each block row without a pair adds 1, as a left outer
     spatial join followed by a row count does.
     """
-    per_block = counts_per_block(blocks.where(F.col("mancodigo").isNotNull()), pair_rows, layers)
+    per_block = _coded_counts_per_block(blocks, pair_rows, layers)
     stacked = per_block.select(
         "mancodigo",
         F.explode(F.array(*[
@@ -76,7 +82,7 @@ def counts_per_code(blocks: DataFrame, pair_rows: DataFrame, floor_one: bool = F
 def code_counts_wide(blocks: DataFrame, pair_rows: DataFrame, floor_one: bool = False,
                      layers=config.AMENITY_LAYERS) -> DataFrame:
     """mancodigo and ``<layer>_count`` per non-null code."""
-    per_block = counts_per_block(blocks.where(F.col("mancodigo").isNotNull()), pair_rows, layers)
+    per_block = _coded_counts_per_block(blocks, pair_rows, layers)
     agg = []
     for l in layers:
         m = F.col(f"{l}_count")
