@@ -93,7 +93,12 @@ def _to_parts(arr: Column) -> Column:
     )
 
 
-def esri_decode(text: Column) -> tuple[Column, Column]:
+def esri_parse(text: Column) -> tuple[Column, Column]:
+    """(top-level keys, typed members) of Esri JSON text: parse once, use many times."""
+    return F.json_object_keys(text), F.from_json(text, _ESRI_SCHEMA)
+
+
+def esri_decode(text: Column, keys: Column | None = None, parsed: Column | None = None) -> tuple[Column, Column]:
     """Decode Esri JSON text into (geometry, reject reason).
 
     First match wins: members ``x`` and ``y`` make a point, else ``paths`` a
@@ -101,9 +106,12 @@ def esri_decode(text: Column) -> tuple[Column, Column]:
     ignored.  Unusable input gives a null geometry and one of the reasons
     ``missing``, ``unparseable``, ``bad_coordinates``, ``empty`` or
     ``unsupported``; usable input gives a null reason.
+
+    Pass ``keys`` and ``parsed`` (from :func:`esri_parse`, held in columns of
+    an earlier projection) so the text is parsed once per row.
     """
-    keys = F.json_object_keys(text)
-    parsed = F.from_json(text, _ESRI_SCHEMA)
+    if keys is None or parsed is None:
+        keys, parsed = esri_parse(text)
 
     def has(k):
         return F.array_contains(keys, F.lit(k))
@@ -183,7 +191,9 @@ def segments(geometry: Column) -> Column:
 
     Polygon rings are closed (last vertex back to the first; a ring that is
     already closed gets one zero-length segment, which every test tolerates).
-    Paths are not closed.  A point is one zero-length segment.
+    Paths are not closed but end in a zero-length segment on their last
+    vertex.  A point is one zero-length segment.  Every vertex thus starts
+    exactly one segment.
     """
 
     def ring_segs(p):
@@ -199,10 +209,11 @@ def segments(geometry: Column) -> Column:
         )
 
     def path_segs(p):
+        # Consecutive vertices, then a zero-length segment on the last vertex,
+        # so that every vertex starts exactly one segment.
         n = F.size(p)
-        body = F.slice(p, 1, F.greatest(n - 1, F.lit(1)))
         return F.transform(
-            body,
+            p,
             lambda v, i: F.struct(
                 v["x"].alias("x1"),
                 v["y"].alias("y1"),

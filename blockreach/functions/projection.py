@@ -84,6 +84,28 @@ class TransverseMercator:
         y = self.false_northing + self.k0 * self.big_a * (xi - self.xi0)
         return x, y
 
+    def conformal_columns(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        """(xi', eta'): the spherical transverse Mercator coordinates, step one."""
+        e = self.e
+        phi = F.radians(lat)
+        lam = F.radians(lon - F.lit(self.lon0_deg))
+        s = F.sin(phi)
+        tau = F.sinh(F.atanh(s) - F.lit(e) * F.atanh(F.lit(e) * s))
+        cos_lam = F.cos(lam)
+        return F.atan2(tau, cos_lam), F.asinh(F.sin(lam) / F.sqrt(tau * tau + cos_lam * cos_lam))
+
+    def series_columns(self, xi_p: Column, eta_p: Column) -> tuple[Column, Column]:
+        """(x, y) from (xi', eta'), step two: the Krueger series."""
+        xi = xi_p
+        eta = eta_p
+        for j, al in enumerate(self.alphas, start=1):
+            xi = xi + F.lit(al) * F.sin(F.lit(2.0 * j) * xi_p) * F.cosh(F.lit(2.0 * j) * eta_p)
+            eta = eta + F.lit(al) * F.cos(F.lit(2.0 * j) * xi_p) * F.sinh(F.lit(2.0 * j) * eta_p)
+        ka = self.k0 * self.big_a
+        x = F.lit(self.false_easting) + F.lit(ka) * eta
+        y = F.lit(self.false_northing) + F.lit(ka) * (xi - F.lit(self.xi0))
+        return x, y
+
     def forward_columns(self, lon: Column, lat: Column) -> tuple[Column, Column]:
         """The same map as :meth:`forward`, as Spark expressions."""
         e = self.e
@@ -129,3 +151,19 @@ def projection_for(source_srid: int, target_srid: int):
     if source_srid == 4326 and target_srid in PROJECTIONS:
         return PROJECTIONS[target_srid].forward_columns
     raise ValueError(f"unsupported reprojection from EPSG:{source_srid} to EPSG:{target_srid}")
+
+
+def projection_steps(source_srid: int, target_srid: int):
+    """The same map as :func:`projection_for`, split into steps.
+
+    Inside higher-order array functions Spark does not share repeated
+    subexpressions, so a one-step formula recomputes its inner terms for
+    every use.  Applying the steps one after another, each over the output of
+    the last, computes every intermediate once per vertex.
+    """
+    if source_srid == target_srid:
+        return []
+    if source_srid == 4326 and target_srid in PROJECTIONS:
+        tm = PROJECTIONS[target_srid]
+        return [tm.conformal_columns, tm.series_columns]
+    raise ValueError(f"unsupported reprojection from EPSG:{source_srid} to EPSG:{target_srid}")

@@ -189,14 +189,18 @@ def whole_box_in_reach(radius: float) -> Column:
 
 
 SHAPE_SUFFIXES = ("xmin", "ymin", "xmax", "ymax", "segs", "probes", "area", "point")
-_KERNEL_INPUTS = ("l_segs", "r_segs", "l_probes", "r_probes", "l_area", "r_area")
+_KERNEL_INPUTS = ("l_segs", "r_segs", "l_probes", "r_probes", "l_area", "r_area",
+                  "l_xmin", "l_ymin", "l_xmax", "l_ymax", "r_xmin", "r_ymin", "r_xmax", "r_ymax")
 
 
-def refine_pairs(pairs: DataFrame, settled: Column | None = None) -> DataFrame:
+def refine_pairs(pairs: DataFrame, settled: Column | None = None,
+                 bound: float | None = None) -> DataFrame:
     """Exact squared distance ``d2`` for candidate pairs, shape columns dropped.
 
-    Rows where ``settled`` holds skip the geometry test (their segments are
-    nulled in the JVM before the batch is shipped) and get ``d2 = 0``.
+    Rows where ``settled`` holds skip the geometry test (their shapes are
+    nulled in the JVM before the batch is shipped) and get ``d2 = 0``.  With
+    ``bound``, ``d2`` is exact only where it exceeds ``bound``; below it, an
+    upper bound may stand in, which is all a ``d2 <= bound`` test needs.
     """
     from pyspark.sql import types as T
 
@@ -206,13 +210,18 @@ def refine_pairs(pairs: DataFrame, settled: Column | None = None) -> DataFrame:
     ship_package(pairs.sparkSession)
     shape = {f"{p}{c}" for p in ("l_", "r_") for c in SHAPE_SUFFIXES}
     passthrough = [c for c in pairs.columns if c not in shape]
-    l_segs = F.col("l_segs") if settled is None else F.when(settled, F.lit(None)).otherwise(F.col("l_segs"))
-    prepared = pairs.select(*passthrough, l_segs.alias("l_segs"), *_KERNEL_INPUTS[1:])
+    def shipped(name):
+        col = F.col(name)
+        if settled is None or name not in ("l_segs", "r_segs", "l_probes", "r_probes"):
+            return col.alias(name)
+        return F.when(settled, F.lit(None)).otherwise(col).alias(name)
+
+    prepared = pairs.select(*passthrough, *[shipped(c) for c in _KERNEL_INPUTS])
     schema = T.StructType(
         [prepared.schema[c] for c in passthrough] + [T.StructField("d2", T.DoubleType())]
     )
     names = list(passthrough)
-    return prepared.mapInArrow(lambda it: distance_kernel.refine(it, names), schema)
+    return prepared.mapInArrow(lambda it: distance_kernel.refine(it, names, bound), schema)
 
 
 def within_distance(left: DataFrame, right: DataFrame, radius: float, *,
@@ -227,7 +236,8 @@ def within_distance(left: DataFrame, right: DataFrame, radius: float, *,
     r = float(radius)
     pairs = candidate_pairs(left, right, r, cell)
     settled = None if with_distance else whole_box_in_reach(r)
-    refined = refine_pairs(pairs, settled).where(F.col("d2") <= F.lit(r * r))
+    bound = None if with_distance else r * r
+    refined = refine_pairs(pairs, settled, bound).where(F.col("d2") <= F.lit(r * r))
     if with_distance:
         refined = refined.withColumn("distance", F.sqrt("d2"))
     return refined.drop("d2")

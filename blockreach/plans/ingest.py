@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blockreach import config
 from blockreach.functions import geometry as G
-from blockreach.functions.projection import projection_for
+from blockreach.functions.projection import projection_for, projection_steps
 
 _AMENITY_SCHEMA = (
     "CODIGO_PARADA string, CODIGO string, NOMBRE string, DIRECCION string, "
@@ -32,16 +32,25 @@ BOX = ("xmin", "ymin", "xmax", "ymax")
 
 
 def decode(landed: DataFrame) -> DataFrame:
-    """Landed rows plus ``geometry_decoded`` (degrees) and ``reject_reason``."""
-    geometry, reason = G.esri_decode(F.col("geometry"))
-    return landed.withColumn("geometry_decoded", geometry).withColumn("reject_reason", reason)
+    """Landed rows plus ``geometry_decoded`` (degrees) and ``reject_reason``.
+
+    The JSON is parsed once into helper columns; the decoding rules then read
+    those columns instead of parsing the text again for every rule.
+    """
+    keys, parsed = G.esri_parse(F.col("geometry"))
+    staged = landed.withColumns({"_esri_keys": keys, "_esri": parsed})
+    geometry, reason = G.esri_decode(F.col("geometry"), F.col("_esri_keys"), F.col("_esri"))
+    return staged.withColumns({"geometry_decoded": geometry, "reject_reason": reason}).drop(
+        "_esri_keys", "_esri"
+    )
 
 
 def project(df: DataFrame, source: str = "geometry_decoded",
             source_srid: int = config.WIRE_SRID, target_srid: int = config.METRIC_SRID) -> DataFrame:
     """Replace ``geometry`` by ``source`` projected to ``target_srid``, with box columns."""
-    fn = projection_for(source_srid, target_srid)
-    projected = G.map_vertices(F.col(source), fn)
+    projected = F.col(source)
+    for step in projection_steps(source_srid, target_srid):
+        projected = G.map_vertices(projected, step)
     out = df.withColumn("geometry", G.with_srid(projected, target_srid))
     box = G.bbox_columns(F.col("geometry"))
     return out.withColumns({k: box[k] for k in BOX})
