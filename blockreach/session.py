@@ -38,9 +38,25 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used: writes never replace what a job reads."""
-    return os.path.join(work_root(spark), "blockreach", job, uuid.uuid4().hex)
+    return os.path.join(local_path(work_root(spark)), "blockreach", job, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Existence check through the Hadoop file system, for any storage scheme."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -12,14 +12,13 @@ reading from, and a snapshot is never replaced in place.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from blockreach import config
 from blockreach.functions.numbers import parse_count, parse_score
+from blockreach.session import path_exists
 
 # RFC 4180 quoting: quotes are doubled, fields with separators, quotes or
 # line breaks are quoted.  Empty strings are written quoted so they stay
@@ -51,7 +50,7 @@ _TYPES = {
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` (geometry dropped) as CSV with a header to a new folder."""
-    if os.path.exists(path):
+    if path_exists(df.sparkSession, path):
         raise FileExistsError(f"refusing to write over {path}")
     out = df.drop("geometry") if "geometry" in df.columns else df
     out = out.select([F.col(c).cast("string").alias(c) for c in out.columns])
