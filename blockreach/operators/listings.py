@@ -39,19 +39,36 @@ def current_listings(changes: DataFrame) -> DataFrame:
     )
 
 
+_BUCKET_MICROS = 3_600_000_000  # one hour of arrival time
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change of the same listing had arrived.
 
-    For each change, the newest ``updated_at`` among strictly earlier
-    arrivals of the same listing is a running max over arrival time; the
-    change is late when that is newer than its own.
+    For a change r, ``newest_before`` is the greatest ``updated_at`` among
+    strictly earlier arrivals of the same listing; r is late when that is
+    newer than its own.  It is a running max over arrival time, computed in
+    two levels so no listing's history lands in one task: per (listing,
+    arrival hour) maxima with a prefix over hours, plus a running max inside
+    the hour.
     """
-    distinct = changes.select("listing_id", "updated_at", "ingested_at").distinct()
-    arrivals = Window.partitionBy("listing_id").orderBy(F.unix_micros("ingested_at")).rangeBetween(
+    arrived = F.unix_micros("ingested_at")
+    rows = changes.select("listing_id", "updated_at", "ingested_at").distinct().withColumn(
+        "_hour", F.floor(arrived / F.lit(_BUCKET_MICROS))
+    )
+    hours = rows.groupBy("listing_id", "_hour").agg(F.max("updated_at").alias("_hour_max"))
+    earlier_hours = Window.partitionBy("listing_id").orderBy("_hour").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    with_prev = distinct.withColumn("newest_before", F.max("updated_at").over(arrivals))
-    late = with_prev.where(F.col("newest_before") > F.col("updated_at"))
+    prefix = hours.select("listing_id", "_hour", F.max("_hour_max").over(earlier_hours).alias("_before_hour"))
+    earlier_in_hour = Window.partitionBy("listing_id", "_hour").orderBy(arrived).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    with_prev = rows.withColumn("_in_hour", F.max("updated_at").over(earlier_in_hour)).join(
+        prefix, ["listing_id", "_hour"]
+    )
+    newest = F.greatest(F.col("_before_hour"), F.col("_in_hour"))
+    late = with_prev.withColumn("newest_before", newest).where(F.col("newest_before") > F.col("updated_at"))
     grouped = late.groupBy("listing_id", "updated_at").agg(
         F.min("ingested_at").alias("ingested_at"), F.max("newest_before").alias("newest_before")
     )

@@ -41,9 +41,14 @@ def test_current_listing_is_newest_change(spark):
 
 
 def test_late_changes(spark):
-    df = spark.createDataFrame(CHANGES, LISTING_SCHEMA)
-    late = L.late_changes(df).collect()
-    assert len(late) == 1
+    same_hour = [
+        ("c", ts(6, 0), dt.datetime(2026, 1, 6, 5, 30, tzinfo=UTC), "draft", "new", None, 1, None, None, None, None, None),
+        ("c", ts(5, 0), dt.datetime(2026, 1, 6, 5, 45, tzinfo=UTC), "draft", "old", None, 1, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(CHANGES + same_hour, LISTING_SCHEMA)
+    late = sorted(L.late_changes(df).collect())
+    assert [(r.listing_id, r.updated_at.day) for r in late] == [("a", 2), ("c", 5)]
+    assert late[1].newest_before == ts(6).replace(tzinfo=None)
     r = late[0]
     naive = (ts(2).replace(tzinfo=None), ts(3).replace(tzinfo=None))
     assert (r.listing_id, r.updated_at, r.newest_before) == ("a", *naive)
