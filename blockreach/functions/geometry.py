@@ -26,9 +26,6 @@ GEOMETRY_TYPE = T.StructType(
         T.StructField("parts", T.ArrayType(T.ArrayType(VERTEX_TYPE))),
     ]
 )
-SEGMENT_TYPE = T.StructType(
-    [T.StructField(n, T.DoubleType()) for n in ("x1", "y1", "x2", "y2")]
-)
 
 # Esri JSON members the decoder looks at.  Typed as doubles: a vertex that is
 # not a number nulls the whole member, and the text "NaN" becomes NaN, so both
@@ -233,7 +230,3 @@ def segments(geometry: Column) -> Column:
 def probes(geometry: Column) -> Column:
     """The first vertex of every part: one point on each ring or path."""
     return F.transform(geometry["parts"], lambda p: F.element_at(p, 1))
-
-
-def vertex_count(geometry: Column) -> Column:
-    return F.size(F.flatten(geometry["parts"]))

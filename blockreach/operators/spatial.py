@@ -16,12 +16,14 @@ loop over both tables.  These joins are a partition-based spatial merge join
    reach; only the rest run the exact test.
 5. The exact test measures the planar distance between the regions: 0 when
    one holds a probe vertex of the other (even-odd rule) or their boundaries
-   cross, else the least segment-to-segment distance.
-
-Everything is built-in column arithmetic and higher-order array functions
-over precomputed segment arrays, so no row leaves the JVM.  Hot cells are
-split by adaptive skew-join handling; small sides are broadcast by adaptive
-execution only when their runtime size is below the broadcast threshold.
+   cross, else the least segment-to-segment distance.  It runs in a NumPy
+   kernel over Arrow batches (``distance_kernel``), because Spark evaluates
+   higher-order array functions interpreted, at milliseconds per polygon
+   pair; everything before it is built-in column arithmetic.
+
+Hot cells are split by adaptive skew-join handling; small sides are
+broadcast by adaptive execution only when their runtime size is below the
+broadcast threshold.
 """
 
 from __future__ import annotations
@@ -31,93 +33,6 @@ from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as G
 
-_INF = float("inf")
-
-
-# ---------------------------------------------------------------- predicates
-
-def _pt_seg_d2(px: Column, py: Column, s: Column) -> Column:
-    """Squared distance from a point to a segment (zero-length safe)."""
-    dx = s["x2"] - s["x1"]
-    dy = s["y2"] - s["y1"]
-    l2 = dx * dx + dy * dy
-    t = F.when(
-        l2 > 0,
-        F.least(
-            F.lit(1.0),
-            F.greatest(F.lit(0.0), ((px - s["x1"]) * dx + (py - s["y1"]) * dy) / l2),
-        ),
-    ).otherwise(F.lit(0.0))
-    ex = s["x1"] + t * dx - px
-    ey = s["y1"] + t * dy - py
-    return ex * ex + ey * ey
-
-
-def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
-
-
-def _seg_seg_d2(a: Column, b: Column) -> Column:
-    """Squared distance between two segments; 0 when they cross or touch."""
-    d1 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
-    d2 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
-    d3 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
-    d4 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
-    proper = (((d1 > 0) & (d2 < 0)) | ((d1 < 0) & (d2 > 0))) & (
-        ((d3 > 0) & (d4 < 0)) | ((d3 < 0) & (d4 > 0))
-    )
-    ends = F.least(
-        _pt_seg_d2(a["x1"], a["y1"], b),
-        _pt_seg_d2(a["x2"], a["y2"], b),
-        _pt_seg_d2(b["x1"], b["y1"], a),
-        _pt_seg_d2(b["x2"], b["y2"], a),
-    )
-    return F.when(proper, F.lit(0.0)).otherwise(ends)
-
-
-def _crosses_ray(px: Column, py: Column, s: Column) -> Column:
-    """Does the rightward ray from (px, py) cross segment ``s``? (even-odd)."""
-    straddles = (s["y1"] > py) != (s["y2"] > py)
-    side = (px - s["x1"]) * (s["y2"] - s["y1"]) - (py - s["y1"]) * (s["x2"] - s["x1"])
-    right = F.when(s["y2"] > s["y1"], side < 0).otherwise(side > 0)
-    return straddles & right
-
-
-def point_in_region(px: Column, py: Column, segs: Column) -> Column:
-    """Even-odd containment of a point in the region bounded by ``segs``."""
-    crossings = F.aggregate(
-        segs,
-        F.lit(0),
-        lambda acc, s: acc + F.when(_crosses_ray(px, py, s), F.lit(1)).otherwise(F.lit(0)),
-    )
-    return F.pmod(crossings, F.lit(2)) == 1
-
-
-def point_region_d2(px: Column, py: Column, segs: Column, is_area: Column) -> Column:
-    """Squared distance from a point to a region (polygon) or to a line."""
-    edge = F.aggregate(segs, F.lit(_INF), lambda acc, s: F.least(acc, _pt_seg_d2(px, py, s)))
-    return F.when(is_area & point_in_region(px, py, segs), F.lit(0.0)).otherwise(edge)
-
-
-def region_region_d2(a_segs, a_probes, a_area, b_segs, b_probes, b_area) -> Column:
-    """Squared distance between two geometries given as segments and probes.
-
-    ``*_area`` marks polygons (region = even-odd interior plus boundary);
-    otherwise the geometry is its segments (lines, points).
-    """
-    b_in_a = a_area & F.exists(b_probes, lambda p: point_in_region(p["x"], p["y"], a_segs))
-    a_in_b = b_area & F.exists(a_probes, lambda p: point_in_region(p["x"], p["y"], b_segs))
-    edges = F.aggregate(
-        a_segs,
-        F.lit(_INF),
-        lambda acc, s: F.least(
-            acc,
-            F.aggregate(b_segs, F.lit(_INF), lambda acc2, t: F.least(acc2, _seg_seg_d2(s, t))),
-        ),
-    )
-    return F.when(b_in_a | a_in_b, F.lit(0.0)).otherwise(edges)
-
-
 # ---------------------------------------------------------------- join plan
 
 def shape_columns(df: DataFrame, prefix: str, keep: list[str], geometry: str = "geometry") -> DataFrame:
@@ -167,19 +82,6 @@ def candidate_pairs(left: DataFrame, right: DataFrame, radius: float, cell: floa
     ).drop("cx", "cy")
 
 
-def pair_distance_d2() -> Column:
-    """Exact squared distance of a candidate pair."""
-    point_d2 = point_region_d2(
-        F.element_at("r_probes", 1)["x"], F.element_at("r_probes", 1)["y"],
-        F.col("l_segs"), F.col("l_area"),
-    )
-    general = region_region_d2(
-        F.col("l_segs"), F.col("l_probes"), F.col("l_area"),
-        F.col("r_segs"), F.col("r_probes"), F.col("r_area"),
-    )
-    return F.when(F.col("r_point"), point_d2).otherwise(general)
-
-
 def whole_box_in_reach(radius: float) -> Column:
     """Every point of the left box is within ``radius`` of the right probe."""
     p = F.element_at("r_probes", 1)
@@ -241,9 +143,3 @@ def within_distance(left: DataFrame, right: DataFrame, radius: float, *,
     if with_distance:
         refined = refined.withColumn("distance", F.sqrt("d2"))
     return refined.drop("d2")
-
-
-def drop_shape_columns(df: DataFrame) -> DataFrame:
-    shape = [f"{p}{c}" for p in ("l_", "r_") for c in
-             ("xmin", "ymin", "xmax", "ymax", "segs", "probes", "area", "point")]
-    return df.drop(*shape)

@@ -202,9 +202,8 @@ def approx_pair_count(spark: SparkSession, tables_dir: str, sample_fraction: flo
         F.count(F.lit(1)).cast("double").alias("certain")
     )
     unsure = (
-        cand.where(~sure)
-        .sample(fraction=sample_fraction, seed=7)
-        .where(S.pair_distance_d2() <= F.lit(r * r))
+        S.refine_pairs(cand.where(~sure).sample(fraction=sample_fraction, seed=7), bound=r * r)
+        .where(F.col("d2") <= F.lit(r * r))
         .groupBy(F.col("r_layer").alias("layer"))
         .agg((F.count(F.lit(1)) / F.lit(sample_fraction)).alias("unsure"))
     )
