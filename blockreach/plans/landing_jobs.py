@@ -33,9 +33,16 @@ def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The block layer in EPSG:3116 (lazy, not written)."""
+    """The block layer in EPSG:3116, checkpointed.
+
+    Jobs read the block layer two or more times (zero rows for counts, the
+    join side, the output); a reliable checkpoint in the shared folder
+    decodes and projects it once and cuts the lineage back to the raw pages.
+    """
     runs, block_rows, _ = raw_tables(spark, tables_dir)
-    return ingest.blocks_layer(feature_pages.land_features(runs, block_rows, None))
+    layer = ingest.blocks_layer(feature_pages.land_features(runs, block_rows, None))
+    session.ensure_checkpoint_dir(spark)
+    return layer.checkpoint()
 
 
 def amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
