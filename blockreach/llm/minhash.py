@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.llm.tables import components, pieces, stored
+from blockreach.llm.tables import components, joining_links, pieces, stored
 from blockreach.llm.word_sets import mixed, shingle_sets
 from blockreach.session import read_table, ship_package
 
@@ -131,22 +131,6 @@ def shared_counts(sets: list[np.ndarray], most: int = 1 << 22) -> np.ndarray:
     return total
 
 
-def joining_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """From a symmetric 0/1 matrix, links that join its groups: one for each member but the first of its group."""
-    free, out = np.ones(len(linked), bool), []
-    for root in range(len(linked)):
-        if free[root]:
-            free[root] = False
-            reached = [root]
-            while reached:
-                at = reached.pop()
-                found = np.flatnonzero(linked[at] & free)
-                free[found] = False
-                out += [(at, int(x)) for x in found]
-                reached += found.tolist()
-    return out
-
-
 def _verified(percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("node")

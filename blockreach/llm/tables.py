@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.session import new_run_dir
@@ -80,6 +80,17 @@ def components(links: DataFrame, job: str) -> DataFrame:
         state = stored(smaller.union(smallest.select(*_order(F.col("node"), F.col("m")))).distinct(), job)
 
 
-def spread(spark: SparkSession) -> int:
-    """Tasks that keep every core of the session busy twice over."""
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def joining_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """From a symmetric 0/1 matrix, links that join its groups: one for each member but the first of its group."""
+    free, out = np.ones(len(linked), bool), []
+    for root in range(len(linked)):
+        if free[root]:
+            free[root] = False
+            reached = [root]
+            while reached:
+                at = reached.pop()
+                found = np.flatnonzero(linked[at] & free)
+                free[found] = False
+                out += [(at, int(x)) for x in found]
+                reached += found.tolist()
+    return out

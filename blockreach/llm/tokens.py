@@ -24,7 +24,7 @@ class WordTokenizer:
     chunks, which bounds a worker's memory.
     """
 
-    def __init__(self, spec: str, most: int = 1_500_000) -> None:
+    def __init__(self, spec: str, most: int = 600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
