@@ -190,3 +190,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, bands: i
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Takes the settings of ``near_duplicates``. Of rows that repeat both doc_id and
+    text one stays.
+    """
+    groups = near_duplicates(docs, **settings)
+    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "near-duplicates")
+    rest = docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1").select("repeated_id"), "repeated-documents")
+    if repeated.isEmpty():
+        return rest
+    again = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    return rest.join(repeated, again, "left_anti").unionByName(rest.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text, so that a task's memory follows neither the batch size nor the table."""
     for batch in batches:
         sizes = np.diff(text_buffer(batch.column(batch.schema.get_field_index(text)))[1])
@@ -50,6 +51,19 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 8 << 20) ->
                 yield batch.slice(start, end - start)
 
 
+def row_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct space-separated chunks of a batch of texts, the chunk at each place, and where each text's chunks start (n + 1 offsets)."""
+    split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    chunks = split.flatten().dictionary_encode()
+    starts = split.offsets.to_numpy()
+    return chunks.dictionary, chunks.indices.to_numpy(), starts - starts[0]
+
+
+def fold(doc_id: Column) -> Column:
+    """True for the third of all documents that no model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def _order(a: Column, b: Column) -> list[Column]:
     return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 

@@ -10,7 +10,8 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from blockreach.llm.tables import row_words
 
 _PLAIN = re.compile(r"([^\W\d_]+)([.,!?;:%$#&*|]+)")
 
@@ -70,16 +71,13 @@ class WordTokenizer:
         """
         if len(self._chunks) > self._most:
             self._clear()
-        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
-        words = split.flatten().dictionary_encode()
-        known = np.fromiter(map(self._chunks.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), np.int64, len(words.dictionary))
-        at = known[words.indices.to_numpy()]
+        words, places, cuts = row_words(texts)
+        at = np.fromiter(map(self._chunks.__getitem__, words.to_numpy(zero_copy_only=False)), np.int64, len(words))[places]
         starts = np.frombuffer(self._starts, np.int64)
         first, sizes = starts[at], starts[at + 1] - starts[at]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = np.frombuffer(self._ids, np.uint32) if ends[-1] else np.zeros(0, np.uint32)
-        cuts = split.offsets.to_numpy()
-        return ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])], ends[cuts - cuts[0]]
+        return ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])], ends[cuts]
 
 
 class _Numbered(dict):
