@@ -165,7 +165,8 @@ def learned_models(known: DataFrame, most_grams: int = 200_000, calibration_rows
         models[lang] = KneserNey(np.stack([left >> 21, left & mask, right >> 21, right & mask], axis=1).astype(np.uint32), own.column("n").to_numpy())
     found = LanguageModels(models)
     if models:
-        sample = known.where(F.length("text") < 20_000).orderBy(F.xxhash64("text")).limit(calibration_rows).toArrow().combine_chunks()
+        share = int(1_000_000 * calibration_rows / max(known.count(), calibration_rows))
+        sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * calibration_rows).toArrow().combine_chunks()
         found.calibrate(sample.column("text").combine_chunks(), sample.column("lang").to_pylist())
     return found
 
