@@ -71,7 +71,8 @@ def _context(text: str, start: int) -> str | None:
     if start < 2 or text[start - 1] not in " \n":
         return None
     left = text[max(0, start - 80) : start - 1].replace("\n", " ").split(" ")
-    return " ".join(left[-2:]).lower() if len(left) > 2 and left[-1] and left[-2] else None
+    whole = len(left) > 2 or len(left) == 2 and start <= 80
+    return " ".join(left[-2:]).lower() if whole and left[-1] and left[-2] else None
 
 
 def mentions(text: str) -> list[tuple[str | None, int, int, str | None, int]]:
