@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 
 _LONG_MAX = float(2**63)
@@ -28,7 +28,7 @@ _INT_MAX = float(2**31)
 def parse_number(text: Column) -> Column:
     """Double value of numeric text, or null."""
     trimmed = F.regexp_replace(text, _EDGE_BLANKS, "")
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.cast("double"))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def whole_number(value: Column, dtype: str = "bigint") -> Column:
@@ -44,7 +44,10 @@ def whole_number(value: Column, dtype: str = "bigint") -> Column:
 
 
 def parse_count(text: Column) -> Column:
-    return whole_number(parse_number(text), "bigint")
+    """Whole number in numeric text; plain digits are read exactly, beyond what a double can hold."""
+    trimmed = F.regexp_replace(text, _EDGE_BLANKS, "")
+    plain = trimmed.rlike(r"^[+-]?[0-9]+\z")
+    return F.when(plain, trimmed.try_cast("bigint")).otherwise(whole_number(parse_number(text), "bigint"))
 
 
 def parse_score(text: Column) -> Column:

@@ -128,6 +128,7 @@ def approx_quintile_scores(df: DataFrame, columns: dict[str, str],
             F.percentile_approx(value, probs, accuracy).alias(f"_q_{value}"),
             F.min(value).alias(f"_min_{value}"),
             F.max(value).alias(f"_max_{value}"),
+            F.count(value).alias(f"_n_{value}"),
         ]
     stats = df.agg(*aggs).withColumn("_one", F.lit(1))
     out = df.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
@@ -136,10 +137,10 @@ def approx_quintile_scores(df: DataFrame, columns: dict[str, str],
         v = F.col(value)
         below = F.size(F.filter(qs, lambda q: q < v))
         at_or_below = F.size(F.filter(qs, lambda q: q <= v))
-        pct = (below + at_or_below).cast("double") / F.lit(2.0 * quantiles)
+        pct = (below + at_or_below).cast("double") / F.lit(2.0 * quantiles) + 1 / (2.0 * F.col(f"_n_{value}"))
         score = F.when(F.col(f"_min_{value}") == F.col(f"_max_{value}"), F.lit(1)).otherwise(
             F.least(F.lit(5), F.greatest(F.lit(1), F.ceil(pct * F.lit(5.0)).cast("int")))
         )
         out = out.withColumn(score_name, F.when(v.isNotNull(), score.cast("int")))
-    drop = ["_one"] + [f"_{p}_{v}" for v in columns for p in ("q", "min", "max")]
+    drop = ["_one"] + [f"_{p}_{v}" for v in columns for p in ("q", "min", "max", "n")]
     return out.drop(*drop)

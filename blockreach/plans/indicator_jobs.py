@@ -24,7 +24,7 @@ NUMERIC = ("sitp_count", "sitp_score", "parques_count", "parques_score")
 def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The previous indicator table as landed text; a missing table is an error."""
     path = os.path.join(tables_dir, "indicator_snapshot.parquet")
-    if not os.path.exists(path):
+    if not session.path_exists(spark, path):
         raise FileNotFoundError(f"no indicator table at {path}")
     return spark.read.parquet(path)
 

@@ -69,6 +69,8 @@ def amenity_layers(landed: DataFrame, layers=config.AMENITY_LAYERS) -> DataFrame
     rows = rows.where(F.col("reject_reason").isNull())
     attrs = F.from_json(F.col("attributes"), _AMENITY_SCHEMA)
     rows = rows.withColumns({name: attrs[key] for name, key in AMENITY_ATTRIBUTES.items()})
+    # The text "NaN" is no area.
+    rows = rows.withColumns({name: F.nanvl(name, F.lit(None)) for name, kind in rows.dtypes if name in AMENITY_ATTRIBUTES and kind == "double"})
     return project(rows).select(
         "layer", "objectid", *AMENITY_ATTRIBUTES.keys(), "geometry", *BOX
     )

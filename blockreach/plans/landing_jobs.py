@@ -121,11 +121,11 @@ def reproject_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit the runs, build the block layer and save it with its SRID."""
-    runs, block_rows, _ = raw_tables(spark, tables_dir)
+    runs, block_rows, amenity_rows = raw_tables(spark, tables_dir)
     if config.BLOCK_KEY not in block_rows.columns:
         raise ValueError(f"block features have no {config.BLOCK_KEY!r} column")
     run_dir = session.new_run_dir(spark, "block_layer")
-    feature_pages.audit_runs(runs, block_rows, None).write.parquet(os.path.join(run_dir, "run_audit"))
+    feature_pages.audit_runs(runs, block_rows, amenity_rows).write.parquet(os.path.join(run_dir, "run_audit"))
     layer = ingest.blocks_layer(feature_pages.land_features(runs, block_rows, None))
     path = layers.write_layer(layer, os.path.join(run_dir, "layer"), config.METRIC_SRID)
     return layers.read_layer(spark, path)

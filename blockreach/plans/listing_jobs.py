@@ -167,7 +167,7 @@ def top_listings_by_block(spark: SparkSession, tables_dir: str, n: int = 20,
     )
     total = ranking.weighted_total({"sitp_score": w_sitp, "parques_score": w_parques})
     best = scored.groupBy("listing_id").agg(F.max(total).alias("total_score"))
-    active = cur.where(F.lower(F.trim(F.col("status"))) == "active").select("listing_id", "price_cop")
+    active = cur.where(F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "active").select("listing_id", "price_cop")
     cand = best.join(active, "listing_id")
     order = [F.col("total_score").desc(), F.col("price_cop").asc_nulls_last(), F.col("listing_id").asc()]
     return ranking.top_n(cand, order, n).select("rank", "listing_id", "total_score", "price_cop")

@@ -139,3 +139,11 @@ def test_refresh_is_repeatable(spark):
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     codes = first.where(F.col("mancodigo").isNull()).collect()
     assert all(r.sitp_count == 0 and r.parques_count == 0 for r in codes)
+
+
+def test_counts_end_where_the_text_ends_and_are_exact(spark):
+    from blockreach.functions.numbers import parse_count
+
+    texts = ["12", "12\n", "12\u0085", "12\u2028", "9007199254740993", "3.0", "1e2", "3.5", "99999999999999999999", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(parse_count(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [12, None, None, None, 9007199254740993, 3, 100, None, None, None]
