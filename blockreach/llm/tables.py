@@ -40,7 +40,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text, so that a task's memory follows neither the batch size nor the table."""
     for batch in batches:
         sizes = np.diff(text_buffer(batch.column(batch.schema.get_field_index(text)))[1])
@@ -49,6 +49,7 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) ->
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def row_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
