@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from blockreach.llm.tables import pieces
-from blockreach.llm.tokens import vocabulary, word_tokenizer
+from blockreach.llm.tokens import WordTokenizer, vocabulary
 from blockreach.session import read_table, ship_package
 
 SEQUENCE_TOKENS = 2048
@@ -119,7 +119,7 @@ _PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 def _packed(spec: str, end_id: int, capacity: tuple[int, int, int], with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(spec.value).encode
+        encode = WordTokenizer(spec.value).encode
         packer, base = Packer(capacity, cut=True), TaskContext.get().partitionId() << 40
 
         def rows(placed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Token ids of texts, tokenizing each distinct word once per worker."""
+"""Token ids of texts, tokenizing each distinct word once per task."""
 
 from __future__ import annotations
 
@@ -22,10 +22,10 @@ class WordTokenizer:
     Such a vocabulary never joins text across white space, so a text's ids are
     those of its space-separated chunks end to end. Chunks repeat a lot; each is
     tokenized when first seen. The store is emptied when it holds ``most``
-    chunks, which bounds a worker's memory.
+    chunks, which bounds a task's memory.
     """
 
-    def __init__(self, spec: str, most: int = 600_000) -> None:
+    def __init__(self, spec: str, most: int = 400_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -89,18 +89,6 @@ class _Numbered(dict):
         return value
 
 
-_LOADED: dict[int, WordTokenizer] = {}
-
-
-def word_tokenizer(spec: str) -> WordTokenizer:
-    """The worker's tokenizer for a vocabulary, kept from task to task."""
-    key = hash(spec)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = WordTokenizer(spec)
-    return _LOADED[key]
-
-
 def vocabulary(name: str, folder: str | None = None) -> str:
     """A vocabulary file's text, read once where the job starts; ``folder`` defaults to the setting TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
