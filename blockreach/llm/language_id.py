@@ -127,9 +127,13 @@ class LanguageModels:
             out[:, k] = (sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(n, 1)
         return out, n
 
-    def calibrate(self, texts: pa.Array, langs: list[str]) -> None:
+    def calibrate(self, sample: pa.Table) -> None:
         """Sets the limits of rejection so that no text of the sample comes near them."""
-        entropy, n = self.entropies(texts)
+        parts = [self.entropies(batch.column(0)) for batch in pieces(sample.to_batches(), "text")]
+        if not parts:
+            return
+        entropy, n = (np.concatenate(x) for x in zip(*parts))
+        langs = sample.column("lang").to_pylist()
         for k, name in enumerate(self.names):
             own = np.array([x == name for x in langs]) & (n > 0)
             if own.any():
@@ -166,8 +170,7 @@ def learned_models(known: DataFrame, most_grams: int = 200_000, calibration_rows
     found = LanguageModels(models)
     if models:
         share = int(1_000_000 * calibration_rows / max(known.count(), calibration_rows))
-        sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * calibration_rows).toArrow().combine_chunks()
-        found.calibrate(sample.column("text").combine_chunks(), sample.column("lang").to_pylist())
+        found.calibrate(known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * calibration_rows).toArrow())
     return found
 
 
