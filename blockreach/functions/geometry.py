@@ -27,9 +27,9 @@ GEOMETRY_TYPE = T.StructType(
     ]
 )
 
-# Esri JSON members the decoder looks at.  Typed as doubles: a vertex that is
-# not a number nulls the whole member, and the text "NaN" becomes NaN, so both
-# surface as unusable coordinates below.
+# Esri JSON members the decoder looks at.  Typed as doubles: anything else in a
+# vertex nulls the whole member, which is then read vertex by vertex; the text
+# "NaN" becomes NaN.
 _ESRI_SCHEMA = (
     "x double, y double, "
     "paths array<array<array<double>>>, rings array<array<array<double>>>"
@@ -70,9 +70,8 @@ def _parts_state(arr: Column) -> Column:
     """'empty', 'bad' or 'ok' for a decoded paths/rings member."""
     return (
         F.when(arr.isNull(), F.lit("bad"))
-        .when(F.size(arr) == 0, F.lit("empty"))
+        .when((F.size(arr) == 0) | F.exists(arr, lambda p: p.isNotNull() & (F.size(p) == 0)), F.lit("empty"))
         .when(F.exists(arr, lambda p: p.isNull()), F.lit("bad"))
-        .when(F.exists(arr, lambda p: F.size(p) == 0), F.lit("empty"))
         .when(F.exists(arr, lambda p: F.exists(p, _bad_vertex)), F.lit("bad"))
         .otherwise(F.lit("ok"))
     )
@@ -90,9 +89,28 @@ def _to_parts(arr: Column) -> Column:
     )
 
 
+_TWO_NUMBERS = r"^\[\s*(-?[0-9][0-9.eE+-]*)\s*,\s*(-?[0-9][0-9.eE+-]*)\s*[,\]]"
+
+
+def _member(text: Column, parsed: Column, name: str) -> Column:
+    """Paths or rings; where they hold more than numbers, the first two numbers of each vertex (null if it has none)."""
+
+    def vertex(v):
+        return F.array(*(F.regexp_extract(v, _TWO_NUMBERS, k).try_cast("double") for k in (1, 2)))
+
+    loose = F.from_json(text, f"{name} array<array<string>>")[name]
+    return F.coalesce(parsed[name], F.transform(loose, lambda p: F.transform(p, vertex)))
+
+
 def esri_parse(text: Column) -> tuple[Column, Column]:
-    """(top-level keys, typed members) of Esri JSON text: parse once, use many times."""
-    return F.json_object_keys(text), F.from_json(text, _ESRI_SCHEMA)
+    """(top-level keys, typed members) of Esri JSON text: parse once, use many times.
+
+    The keys are null unless the whole text is one JSON object.  The parser stops
+    at the object's end, so what follows is found by reading the text as the first
+    of two array elements.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(alone, F.json_object_keys(text)), F.from_json(text, _ESRI_SCHEMA)
 
 
 def esri_decode(text: Column, keys: Column | None = None, parsed: Column | None = None) -> tuple[Column, Column]:
@@ -115,8 +133,9 @@ def esri_decode(text: Column, keys: Column | None = None, parsed: Column | None
 
     is_point = has("x") & has("y")
     point_ok = _finite(parsed["x"]) & _finite(parsed["y"])
-    paths_state = _parts_state(parsed["paths"])
-    rings_state = _parts_state(parsed["rings"])
+    paths, rings = _member(text, parsed, "paths"), _member(text, parsed, "rings")
+    paths_state = _parts_state(paths)
+    rings_state = _parts_state(rings)
 
     reason = (
         F.when(text.isNull(), F.lit("missing"))
@@ -133,9 +152,9 @@ def esri_decode(text: Column, keys: Column | None = None, parsed: Column | None
             "parts"
         ),
     )
-    line = F.struct(F.lit("line").alias("kind"), _to_parts(parsed["paths"]).alias("parts"))
+    line = F.struct(F.lit("line").alias("kind"), _to_parts(paths).alias("parts"))
     polygon = F.struct(
-        F.lit("polygon").alias("kind"), _to_parts(parsed["rings"]).alias("parts")
+        F.lit("polygon").alias("kind"), _to_parts(rings).alias("parts")
     )
     geometry = (
         F.when(reason.isNotNull(), F.lit(None).cast(GEOMETRY_TYPE))

@@ -30,6 +30,16 @@ DECODE_CASES = [
     ('{"rings": [[[0,0],[1]]]}', None, None, "bad_coordinates"),
     ('{"rings": [[[0,0,5],[1,0,5],[1,1,5]]], "spatialReference": {"wkid": 4326}}', "polygon",
      [[(0, 0), (1, 0), (1, 1)]], None),
+    ('{"rings": [[[0,0,"a"],[1,-2.5e-1,{"m": 1}],[1,1,true]]]}', "polygon", [[(0, 0), (1, -0.25), (1, 1)]], None),
+    ('{"paths": [[[0,0,[7]],[1,1]]]}', "line", [[(0, 0), (1, 1)]], None),
+    ('{"rings": [[["a",0],[1,1]], []]}', None, None, "empty"),
+    ('{"rings": [null, []]}', None, None, "empty"),
+    ('{"rings": [[[0,0],["1",1]]]}', None, None, "bad_coordinates"),
+    ('{"rings": 5}', None, None, "bad_coordinates"),
+    ('{"x":1,"y":2} junk', None, None, "unparseable"),
+    ('{"x":1,"y":2} ] junk', None, None, "unparseable"),
+    ('{"x":1,"y":2}, {"x":1,"y":2}', None, None, "unparseable"),
+    (' {"x":1,"y":2} \n', "point", [[(1, 2)]], None),
 ]
 
 
