@@ -113,6 +113,14 @@ def esri_parse(text: Column) -> tuple[Column, Column]:
     return F.when(alone, F.json_object_keys(text)), F.from_json(text, _ESRI_SCHEMA)
 
 
+def esri_members(text: Column, parsed: Column) -> Column:
+    """The typed members with every vertex reduced to its first two numbers where they hold more than numbers."""
+    return F.struct(
+        parsed["x"].alias("x"), parsed["y"].alias("y"),
+        _member(text, parsed, "paths").alias("paths"), _member(text, parsed, "rings").alias("rings"),
+    )
+
+
 def esri_decode(text: Column, keys: Column | None = None, parsed: Column | None = None) -> tuple[Column, Column]:
     """Decode Esri JSON text into (geometry, reject reason).
 
@@ -122,18 +130,20 @@ def esri_decode(text: Column, keys: Column | None = None, parsed: Column | None
     ``missing``, ``unparseable``, ``bad_coordinates``, ``empty`` or
     ``unsupported``; usable input gives a null reason.
 
-    Pass ``keys`` and ``parsed`` (from :func:`esri_parse`, held in columns of
-    an earlier projection) so the text is parsed once per row.
+    Pass ``keys`` (from :func:`esri_parse`) and ``parsed`` (from
+    :func:`esri_members`), held in columns of earlier projections, so the text
+    is parsed once per row.
     """
     if keys is None or parsed is None:
         keys, parsed = esri_parse(text)
+        parsed = esri_members(text, parsed)
 
     def has(k):
         return F.array_contains(keys, F.lit(k))
 
     is_point = has("x") & has("y")
     point_ok = _finite(parsed["x"]) & _finite(parsed["y"])
-    paths, rings = _member(text, parsed, "paths"), _member(text, parsed, "rings")
+    paths, rings = parsed["paths"], parsed["rings"]
     paths_state = _parts_state(paths)
     rings_state = _parts_state(rings)
 

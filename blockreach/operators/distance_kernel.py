@@ -144,6 +144,18 @@ def _point_d2(a_off, a, b_off, b, active):
     return out
 
 
+def _detailed_d2(a, b, overlap):
+    """Least squared distance between two boundaries with very many segments, some of ``a`` at a time."""
+    best, step, fb = np.inf, max(1, _CHUNK_ELEMENTS // len(b[0])), _seg_frame(*b)
+    for start in range(0, len(a[0]), step):
+        part = [x[start:start + step, None] for x in a]
+        if overlap and _proper_cross(*part, *b).any():
+            return 0.0
+        best = min(best, _pt_seg_d2_framed(part[0], part[1], b[0], b[1], *fb).min(),
+                   _pt_seg_d2_framed(b[0], b[1], part[0], part[1], *_seg_frame(*part)).min())
+    return best
+
+
 def _edge_d2(a_off, a, b_off, b, active, overlap):
     n = len(a_off) - 1
     nb_all = np.diff(b_off)
@@ -156,6 +168,9 @@ def _edge_d2(a_off, a, b_off, b, active, overlap):
     active = active & ~point
     na = np.where(active, np.diff(a_off), 0)
     nb = np.where(active, nb_all, 0)
+    for i in np.flatnonzero(na * nb > _CHUNK_ELEMENTS):
+        out[i] = _detailed_d2([x[a_off[i]:a_off[i + 1]] for x in a], [x[b_off[i]:b_off[i + 1]] for x in b], overlap[i])
+        na[i] = 0
     fa = _seg_frame(*a)
     fb = _seg_frame(*b)
     for lo, hi in _chunks(na * nb):

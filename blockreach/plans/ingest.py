@@ -39,6 +39,7 @@ def decode(landed: DataFrame) -> DataFrame:
     """
     keys, parsed = G.esri_parse(F.col("geometry"))
     staged = landed.withColumns({"_esri_keys": keys, "_esri": parsed})
+    staged = staged.withColumn("_esri", G.esri_members(F.col("geometry"), F.col("_esri")))
     geometry, reason = G.esri_decode(F.col("geometry"), F.col("_esri_keys"), F.col("_esri"))
     return staged.withColumns({"geometry_decoded": geometry, "reject_reason": reason}).drop(
         "_esri_keys", "_esri"

@@ -32,17 +32,20 @@ def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_pages.land_features(runs, blocks, amenities)
 
 
+def block_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The block layer in EPSG:3116 (lazy, not written), for jobs that read it once."""
+    runs, block_rows, _ = raw_tables(spark, tables_dir)
+    return ingest.blocks_layer(feature_pages.land_features(runs, block_rows, None))
+
+
 def blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The block layer in EPSG:3116, checkpointed.
+    """The block layer, checkpointed, for jobs that read it more than once.
 
-    Jobs read the block layer two or more times (zero rows for counts, the
-    join side, the output); a reliable checkpoint in the shared folder
-    decodes and projects it once and cuts the lineage back to the raw pages.
+    A reliable checkpoint in the shared folder decodes and projects it once and
+    cuts the lineage back to the raw pages.
     """
-    runs, block_rows, _ = raw_tables(spark, tables_dir)
-    layer = ingest.blocks_layer(feature_pages.land_features(runs, block_rows, None))
     session.ensure_checkpoint_dir(spark)
-    return layer.checkpoint()
+    return block_layer(spark, tables_dir).checkpoint()
 
 
 def amenities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +129,7 @@ def ingest_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise ValueError(f"block features have no {config.BLOCK_KEY!r} column")
     run_dir = session.new_run_dir(spark, "block_layer")
     feature_pages.audit_runs(runs, block_rows, amenity_rows).write.parquet(os.path.join(run_dir, "run_audit"))
-    layer = ingest.blocks_layer(feature_pages.land_features(runs, block_rows, None))
-    path = layers.write_layer(layer, os.path.join(run_dir, "layer"), config.METRIC_SRID)
+    path = layers.write_layer(block_layer(spark, tables_dir), os.path.join(run_dir, "layer"), config.METRIC_SRID)
     return layers.read_layer(spark, path)
 
 
@@ -148,5 +150,5 @@ def ingest_amenity_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the block layer, then read it back with its checks."""
     run_dir = session.new_run_dir(spark, "scan_layer")
-    path = layers.write_layer(blocks(spark, tables_dir), os.path.join(run_dir, "layer"), config.METRIC_SRID)
+    path = layers.write_layer(block_layer(spark, tables_dir), os.path.join(run_dir, "layer"), config.METRIC_SRID)
     return layers.read_layer(spark, path, key=config.BLOCK_KEY)

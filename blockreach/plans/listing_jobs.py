@@ -15,7 +15,7 @@ from blockreach.operators import listings as L
 from blockreach.operators import ranking
 from blockreach.operators import spatial as S
 from blockreach.plans import proximity
-from blockreach.plans.landing_jobs import amenities, blocks
+from blockreach.plans.landing_jobs import amenities, block_layer, blocks
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -130,7 +130,7 @@ def listing_amenity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_blocks(spark: SparkSession, tables_dir: str, cur: DataFrame) -> DataFrame:
     """(listing_id, block_objectid, mancodigo) for every block holding a listing."""
     pts = S.shape_columns(listing_points(cur), "l_", ["listing_id"])
-    blk = S.shape_columns(blocks(spark, tables_dir), "r_", ["objectid", "mancodigo"])
+    blk = S.shape_columns(block_layer(spark, tables_dir), "r_", ["objectid", "mancodigo"])
     hits = S.within_distance(pts, blk, 0.0)
     return hits.select(
         F.col("l_listing_id").alias("listing_id"),

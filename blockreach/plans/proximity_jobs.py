@@ -15,14 +15,14 @@ from blockreach import config
 from blockreach.session import ensure_checkpoint_dir
 from blockreach.operators import scoring
 from blockreach.plans import proximity
-from blockreach.plans.landing_jobs import amenities, blocks
+from blockreach.plans.landing_jobs import amenities, block_layer, blocks
 
 RADIUS = config.RADIUS_M
 
 
 def within_distance_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every block and stop or park pair within 800 m, with the exact distance."""
-    return proximity.pairs(blocks(spark, tables_dir), amenities(spark, tables_dir), RADIUS,
+    return proximity.pairs(block_layer(spark, tables_dir), amenities(spark, tables_dir), RADIUS,
                            with_distance=True)
 
 

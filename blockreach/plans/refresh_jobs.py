@@ -17,19 +17,21 @@ from blockreach import config, session
 from blockreach.functions.geometry import with_srid
 from blockreach.operators import scoring
 from blockreach.plans import indicator_jobs, proximity
-from blockreach.plans.landing_jobs import amenities, blocks
+from blockreach.plans.landing_jobs import amenities, block_layer, blocks
 from blockreach.sources import indicator_csv, layers
 
 CARRIED = config.CARRIED_COLUMNS
 
 
 def one_row_per_code(previous: DataFrame) -> DataFrame:
-    """The previous table reduced to one row per code (carried columns only).
+    """The previous table reduced to one row per code, without the columns that a refresh computes.
 
-    When copies disagree, the greatest (barrio, estrato, note) wins, so the
-    choice is the same on every run.
+    When copies disagree, the greatest (barrio, estrato, note) wins, then the
+    greatest of any further columns in their order, so the choice is the same on
+    every run.
     """
-    present = [c for c in CARRIED if c in previous.columns]
+    computed = {"mancodigo", "objectid", *config.INDICATOR_COLUMNS} - {*CARRIED}
+    present = [c for c in CARRIED if c in previous.columns] + [c for c in previous.columns if c not in computed and c not in CARRIED]
     best = F.max(F.struct(*present)).alias("_best")
     return previous.groupBy("mancodigo").agg(best).select(
         "mancodigo", *[F.col(f"_best.{c}").alias(c) for c in present]
@@ -57,6 +59,7 @@ def floor_counts_on_rows(block_rows: DataFrame, pair_rows: DataFrame,
 
 
 def refreshed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current blocks with new counts and scores and all other columns of the previous table."""
     b = blocks(spark, tables_dir)
     pair_rows = proximity.pairs(b, amenities(spark, tables_dir), config.RADIUS_M)
     rows = floor_counts_on_rows(b.select("objectid", "mancodigo"), pair_rows)
@@ -66,7 +69,8 @@ def refreshed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = scoring.with_quintile_scores(
         rows, {"sitp_count": "sitp_score", "parques_count": "parques_score"}
     )
-    return scored.select(*config.INDICATOR_COLUMNS)
+    further = [c for c in rows.columns if c not in config.INDICATOR_COLUMNS and c != "objectid"]
+    return scored.select(*config.INDICATOR_COLUMNS, *further)
 
 
 def refresh_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,13 +87,13 @@ def refresh_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def align_to_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = blocks(spark, tables_dir).select("objectid", "mancodigo")
+    b = block_layer(spark, tables_dir).select("objectid", "mancodigo")
     out = align(b, indicator_jobs.snapshot(spark, tables_dir))
     return out.select("objectid", "mancodigo", *CARRIED)
 
 
 def duplicate_block_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    b = blocks(spark, tables_dir)
+    b = block_layer(spark, tables_dir)
     dup = b.where(F.col("mancodigo").isNotNull()).groupBy("mancodigo").agg(
         F.count(F.lit(1)).alias("block_rows")
     ).where(F.col("block_rows") >= 2)
@@ -146,5 +150,6 @@ def count_on_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run_dir = session.new_run_dir(spark, "count_on_blocks")
     path = layers.write_layer(out, os.path.join(run_dir, "layer"), config.METRIC_SRID)
-    indicator_csv.write_csv(out, os.path.join(run_dir, "csv"))
-    return layers.read_layer(spark, path).select("objectid", "mancodigo", "geometry", "sitp_count")
+    saved = layers.read_layer(spark, path)
+    indicator_csv.write_csv(saved.select(out.columns), os.path.join(run_dir, "csv"))
+    return saved.select("objectid", "mancodigo", "geometry", "sitp_count")

@@ -95,6 +95,14 @@ def test_one_row_per_code_is_deterministic(spark):
     assert rows["a"].barrio == "y" and rows["b"].note == "n"
 
 
+def test_further_columns_are_carried(spark):
+    prev = spark.createDataFrame([("001", "n1", 7.5, "9"), ("001", "n1", 8.5, "9")], "mancodigo string, barrio string, density double, sitp_count string")
+    blocks = spark.createDataFrame([(1, "001"), (2, "002")], "objectid bigint, mancodigo string")
+    out = refresh_jobs.align(blocks, prev)
+    assert "sitp_count" not in out.columns
+    assert {(r.objectid, r.density) for r in out.collect()} == {(1, 8.5), (2, None)}
+
+
 def test_align_keeps_every_block_row(spark):
     prev = spark.createDataFrame([("001", "n1", "3", "old"), ("002", "n2", "1", None), ("002", "n2", "1", None)],
                                  "mancodigo string, barrio string, estrato string, note string")
