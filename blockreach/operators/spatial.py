@@ -4,10 +4,12 @@ Spark has no spatial index, and a bare distance condition plans as a nested
 loop over both tables.  These joins are a partition-based spatial merge join
 (Patel and DeWitt, SIGMOD 1996) written with DataFrame operators:
 
-1. Each side gets its bounding box; the left box is grown by the radius.
+1. Each side gets its bounding box; the right box is grown by the radius.
+   The right side should hold the smaller shapes, as it is copied more often.
 2. Boxes are exploded to the square grid cells they cover, and the two sides
    are equi-joined on the cell, so the join shuffles on cell keys and is
-   spread over every executor.
+   spread over every executor.  A shape too large for a few cells gets larger
+   ones; shapes of different sizes meet in the cells of the larger.
 3. A pair is kept only in the cell holding the lower-left corner of the
    overlap of the two boxes (reference-point duplicate avoidance, Dittrich and
    Seeger, ICDE 2000), so every pair appears once without a ``distinct`` and
@@ -21,9 +23,9 @@ loop over both tables.  These joins are a partition-based spatial merge join
    higher-order array functions interpreted, at milliseconds per polygon
    pair; everything before it is built-in column arithmetic.
 
-Hot cells are split by adaptive skew-join handling; small sides are
-broadcast by adaptive execution only when their runtime size is below the
-broadcast threshold.
+A cell with very many right shapes is split into parts that are joined in
+separate tasks; small sides are broadcast by adaptive execution only when their
+runtime size is below the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -32,15 +34,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockreach.functions import geometry as G
+from blockreach.session import written
+
+_SPAN = 4  # cells, about, that a shape may cover along each axis
+_COARSER = 8  # how many times wider cells get from one level to the next
+_GUEST_PARTS = 64  # tasks that share the small shapes of a large shape's cell
 
 # ---------------------------------------------------------------- join plan
 
 def shape_columns(df: DataFrame, prefix: str, keep: list[str], geometry: str = "geometry") -> DataFrame:
-    """Prefixed id columns plus what the joins need: box, segments, probes."""
+    """Prefixed id columns plus what the joins need: box, segments, probes.
+
+    A layer's own box columns (xmin, ymin, xmax, ymax) are used if it has all four.
+    """
     g = F.col(geometry)
-    box = G.bbox_columns(g)
+    sides = ("xmin", "ymin", "xmax", "ymax")
+    box = {k: F.col(k) for k in sides} if {*sides} <= {*df.columns} else G.bbox_columns(g)
     cols = [F.col(c).alias(f"{prefix}{c}") for c in keep]
-    cols += [box[k].alias(f"{prefix}{k}") for k in ("xmin", "ymin", "xmax", "ymax")]
+    cols += [box[k].alias(f"{prefix}{k}") for k in sides]
     cols += [
         G.segments(g).alias(f"{prefix}segs"),
         G.probes(g).alias(f"{prefix}probes"),
@@ -50,36 +61,88 @@ def shape_columns(df: DataFrame, prefix: str, keep: list[str], geometry: str = "
     return df.where(g.isNotNull()).select(*cols)
 
 
-def _cells(lo: Column, hi: Column, cell: float) -> Column:
-    return F.sequence(
-        F.floor(lo / F.lit(cell)).cast("bigint"), F.floor(hi / F.lit(cell)).cast("bigint")
-    )
+def _width(level: Column, cell: float) -> Column:
+    return F.pow(F.lit(float(_COARSER)), level) * F.lit(cell)
+
 
+def _with_level(side: DataFrame, p: str, grown: float, cell: float) -> DataFrame:
+    """``own_level``, the finest level at which the shape's grown box covers few cells."""
+    extent = F.greatest(F.col(f"{p}xmax") - F.col(f"{p}xmin"), F.col(f"{p}ymax") - F.col(f"{p}ymin")) + 2 * grown
+    level = F.ceil(F.log(float(_COARSER), F.greatest(extent, F.lit(cell)) / (_SPAN * cell)))
+    return side.withColumn("own_level", F.greatest(level, F.lit(0)).cast("int"))
 
-def candidate_pairs(left: DataFrame, right: DataFrame, radius: float, cell: float | None = None) -> DataFrame:
+
+def _with_cells(side: DataFrame, p: str, grown: float, cell: float) -> DataFrame:
+    """One row for each cell of the row's ``level`` that the shape's grown box covers."""
+    for axis, name in (("x", "cx"), ("y", "cy")):
+        low, high = ((F.col(f"{p}{axis}{end}") + sign * grown) / _width(F.col("level"), cell) for end, sign in (("min", -1), ("max", 1)))
+        side = side.select("*", F.explode(F.sequence(F.floor(low), F.floor(high))).alias(name))
+    return side
+
+
+def _with_meetings(side: DataFrame, left: bool, own: list[int], others: list[int], salt: Column) -> DataFrame:
+    """One row for each (level, guest, part) at which the shape may meet shapes of the other side.
+
+    Shapes of one level meet there (guest 0).  A finer shape is a guest at the
+    other side's coarser levels: guests are spread over parts, their few hosts
+    are copied to each part.  So a pair meets at one level, in one role.
+    """
+    level = F.col("own_level")
+    guest, host = (1, 2) if left else (2, 1)
+    meeting = lambda level, role, part: F.struct(level.cast("int").alias("level"), F.lit(role).alias("guest"), part.cast("int").alias("part"))
+    places = [F.array(meeting(level, 0, F.lit(0)))]
+    places += [F.when(level < n, F.array(meeting(F.lit(n), guest, F.pmod(salt, F.lit(_GUEST_PARTS))))) for n in others if n > min(own)]
+    if max(own) > min(others):
+        hosted = F.transform(F.sequence(F.lit(0), F.lit(_GUEST_PARTS - 1)), lambda part: meeting(level, host, part))
+        places.append(F.when(level > min(others), hosted))
+    every = F.flatten(F.filter(F.array(*places), lambda x: x.isNotNull()))
+    return side.select("*", F.explode(every).alias("meeting")).select("*", "meeting.*").drop("meeting")
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, radius: float, cell: float | None = None,
+                    crowd: int = 20_000) -> DataFrame:
     """Pairs of ``l_``/``r_`` shape rows whose boxes lie within ``radius``.
 
     Both inputs come from :func:`shape_columns` with prefixes ``l_`` and
-    ``r_``.  Each pair appears exactly once.
+    ``r_``.  Each pair appears exactly once.  The right side is written first, and
+    the sizes of both are read; a cell with more than ``crowd`` right shapes is
+    split.
     """
     r = float(radius)
     c = float(cell) if cell else max(r, 200.0)
-    lc = left.select(
-        "*",
-        F.explode(_cells(F.col("l_xmin") - r, F.col("l_xmax") + r, c)).alias("cx"),
-    ).select("*", F.explode(_cells(F.col("l_ymin") - r, F.col("l_ymax") + r, c)).alias("cy"))
-    rc = right.select(
-        "*", F.explode(_cells(F.col("r_xmin"), F.col("r_xmax"), c)).alias("cx")
-    ).select("*", F.explode(_cells(F.col("r_ymin"), F.col("r_ymax"), c)).alias("cy"))
-    joined = lc.join(rc, ["cx", "cy"])
-    ref_x = F.floor(F.greatest(F.col("l_xmin") - r, F.col("r_xmin")) / F.lit(c))
-    ref_y = F.floor(F.greatest(F.col("l_ymin") - r, F.col("r_ymin")) / F.lit(c))
+    salt = {p: F.xxhash64(*[x for x in side.columns if x[2:] not in SHAPE_SUFFIXES]) for p, side in (("l_", left), ("r_", right))}
+    left, right = _with_level(left, "l_", 0.0, c), written(_with_level(right, "r_", r, c), "shapes")
+
+    held = _with_cells(right.withColumn("level", F.col("own_level")), "r_", r, c).groupBy("level", "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+    sizes = held.groupBy("level").agg(F.max("n").alias("most")).withColumn("is_left", F.lit(False)).unionByName(
+        left.groupBy(F.col("own_level").alias("level")).agg(F.lit(0).cast("long").alias("most")).withColumn("is_left", F.lit(True))).collect()
+    own, others = ([x["level"] for x in sizes if x["is_left"] == is_left] or [0] for is_left in (True, False))
+
+    keys = ["level", "cx", "cy"]
+    if {*own, *others} == {0}:
+        left, right = left.withColumn("level", F.lit(0)), right.withColumn("level", F.lit(0))
+    else:
+        left = _with_meetings(left, True, own, others, salt["l_"])
+        right = _with_meetings(right, False, others, own, salt["r_"])
+        keys += ["guest", "part"]
+    left, right = _with_cells(left, "l_", 0.0, c), _with_cells(right, "r_", r, c)
+    if any(x["most"] > crowd for x in sizes):
+        crowded = written(held.where(F.col("n") > crowd).select("level", "cx", "cy", F.ceil(F.col("n") / crowd).cast("int").alias("shares")), "crowded-cells")
+        shares = F.coalesce("shares", F.lit(1))
+        left = left.join(crowded, ["level", "cx", "cy"], "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
+        right = right.join(crowded, ["level", "cx", "cy"], "left").withColumn("share", F.pmod(salt["r_"], shares).cast("int")).drop("shares")
+        keys.append("share")
+
+    joined = left.drop("own_level").join(right.drop("own_level"), keys)
+    width = _width(F.col("level"), c)
+    ref_x = F.floor(F.greatest(F.col("l_xmin"), F.col("r_xmin") - r) / width)
+    ref_y = F.floor(F.greatest(F.col("l_ymin"), F.col("r_ymin") - r) / width)
     gap_x = F.greatest(F.col("l_xmin") - F.col("r_xmax"), F.col("r_xmin") - F.col("l_xmax"), F.lit(0.0))
     gap_y = F.greatest(F.col("l_ymin") - F.col("r_ymax"), F.col("r_ymin") - F.col("l_ymax"), F.lit(0.0))
     return joined.where(
         (ref_x == F.col("cx")) & (ref_y == F.col("cy"))
         & (gap_x * gap_x + gap_y * gap_y <= F.lit(r * r))
-    ).drop("cx", "cy")
+    ).drop(*keys)
 
 
 def whole_box_in_reach(radius: float) -> Column:

@@ -39,13 +39,8 @@ def block_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The block layer, checkpointed, for jobs that read it more than once.
-
-    A reliable checkpoint in the shared folder decodes and projects it once and
-    cuts the lineage back to the raw pages.
-    """
-    session.ensure_checkpoint_dir(spark)
-    return block_layer(spark, tables_dir).checkpoint()
+    """The block layer, written once, for jobs that read it more than once."""
+    return session.written(block_layer(spark, tables_dir), "blocks")
 
 
 def amenities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,21 +127,21 @@ def listing_amenity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def listing_blocks(spark: SparkSession, tables_dir: str, cur: DataFrame) -> DataFrame:
+def listing_blocks(block_rows: DataFrame, cur: DataFrame) -> DataFrame:
     """(listing_id, block_objectid, mancodigo) for every block holding a listing."""
-    pts = S.shape_columns(listing_points(cur), "l_", ["listing_id"])
-    blk = S.shape_columns(blocks(spark, tables_dir), "r_", ["objectid", "mancodigo"])
-    hits = S.within_distance(pts, blk, 0.0)
+    pts = S.shape_columns(listing_points(cur), "r_", ["listing_id"])
+    hits = S.within_distance(proximity.block_shapes(block_rows), pts, 0.0)
     return hits.select(
-        F.col("l_listing_id").alias("listing_id"),
-        F.col("r_objectid").alias("block_objectid"),
-        F.col("r_mancodigo").alias("mancodigo"),
+        F.col("r_listing_id").alias("listing_id"),
+        F.col("l_objectid").alias("block_objectid"),
+        F.col("l_mancodigo").alias("mancodigo"),
     )
 
 
 def _block_scores(spark, tables_dir, cur) -> DataFrame:
-    scores = proximity.indicators_exact(blocks(spark, tables_dir), amenities(spark, tables_dir))
-    hits = listing_blocks(spark, tables_dir, cur).join(
+    b = blocks(spark, tables_dir)
+    scores = proximity.indicators_exact(b, amenities(spark, tables_dir))
+    hits = listing_blocks(b, cur).join(
         scores.select("mancodigo", "sitp_score", "parques_score"), "mancodigo", "left"
     )
     placed = hits.select("listing_id").distinct()

@@ -59,6 +59,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, for tables read more than once.
+
+    Later reads take only the columns they need, and a lost executor costs a
+    read, not a recomputation.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_root(spark)
 

@@ -1,10 +1,12 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 import brute_geometry as BG
 from blockreach.functions.geometry import GEOMETRY_TYPE
+from blockreach.operators import spatial as S
 from blockreach.plans import landing_jobs, proximity, proximity_jobs
 from conftest import data_dir
 
@@ -184,3 +186,32 @@ def test_join_has_no_cartesian_product(spark, small_layers):
     plan = proximity.pairs(blocks, amenities, 800.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("crowd", [3, 20_000])
+def test_boxes_of_any_size_meet_exactly_once(spark, crowd):
+    rng = random.Random(5)
+
+    def boxes(n):
+        for i in range(n):
+            x, y, side = rng.uniform(0, 20_000), rng.uniform(0, 20_000), rng.choice([0, 0, 0, 150, 9_000, 10_000_000])
+            yield i, x - side, y, x, y + side / 3
+
+    def shapes(rows, prefix):
+        frame = spark.createDataFrame(rows, "objectid long, xmin double, ymin double, xmax double, ymax double")
+        return frame.toDF(*[prefix + c for c in frame.columns])
+
+    left, right = list(boxes(60)), list(boxes(80))
+
+    def gap(a, b, low, high):
+        return max(a[low] - b[high], b[low] - a[high], 0)
+
+    wanted = sorted((a[0], b[0]) for a in left for b in right if gap(a, b, 1, 3) ** 2 + gap(a, b, 2, 4) ** 2 <= 800**2)
+    found = S.candidate_pairs(shapes(left, "l_"), shapes(right, "r_"), 800.0, crowd=crowd)
+    assert sorted((r.l_objectid, r.r_objectid) for r in found.collect()) == wanted
+
+
+def test_a_stray_vertex_covers_few_cells(spark):
+    box = spark.createDataFrame([(-7_000_000.0, -400_000.0, 1_000_000.0, 1_000_000.0)], "r_xmin double, r_ymin double, r_xmax double, r_ymax double")
+    sized = S._with_level(box, "r_", 800.0, 800.0)
+    assert S._with_cells(sized.withColumn("level", sized["own_level"]), "r_", 800.0, 800.0).count() <= 25
