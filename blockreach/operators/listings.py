@@ -42,6 +42,22 @@ def current_listings(changes: DataFrame) -> DataFrame:
 _BUCKET_MICROS = 3_600_000_000  # one hour of arrival time
 
 
+def history(changes: DataFrame) -> DataFrame:
+    """Every version of every listing with the period in which it was valid and its price change.
+
+    Versions follow ``updated_at``, whenever they arrived; the last one has no end.
+    The price change is against the latest earlier price, null without one.
+    """
+    versions = Window.partitionBy("listing_id").orderBy("updated_at")
+    earlier = F.last("price_cop", ignorenulls=True).over(versions.rowsBetween(Window.unboundedPreceding, -1))
+    rows = changes.select("listing_id", "updated_at", "status", "title", "price_cop").dropDuplicates(["listing_id", "updated_at"])
+    return rows.select(
+        "listing_id", F.row_number().over(versions).cast("bigint").alias("version"),
+        F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(versions).alias("valid_to"),
+        "status", "title", "price_cop", (F.col("price_cop") - earlier).alias("price_change"),
+    )
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change of the same listing had arrived.
 

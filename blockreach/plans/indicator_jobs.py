@@ -235,3 +235,24 @@ def weighted_scores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _rankable(snapshot(spark, tables_dir))
     total = ranking.weighted_total({"sitp_score": 0.7, "parques_score": 0.3})
     return df.select("mancodigo", "sitp_score", "parques_score", total.alias("total_score"))
+
+
+def access_equity(indicators: DataFrame, previous: DataFrame) -> DataFrame:
+    """Access to stops and parks by stratum and neighbourhood, and for the whole city.
+
+    A code whose rows in ``previous`` disagree on a value has none. Strata other
+    than 1 to 6 count as missing; missing values form a group with a null name.
+    """
+    def agreed(c):
+        return F.when((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.min(c)).alias(c)
+
+    places = previous.groupBy("mancodigo").agg(agreed("estrato"), agreed("barrio"))
+    stratum = F.when(F.col("estrato").isin(*"123456"), F.col("estrato"))
+    groups = [("city", F.lit(None).cast("string")), ("estrato", stratum), ("barrio", F.col("barrio"))]
+    group = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in groups]))
+    rows = indicators.join(places, "mancodigo", "left").select(group.alias("group"), "sitp_count", "parques_count")
+    return rows.groupBy("group.level", "group.name").agg(
+        F.count(F.lit(1)).alias("codes"),
+        F.count_if(F.col("sitp_count") == 0).alias("no_stop"), F.count_if(F.col("parques_count") == 0).alias("no_park"),
+        F.median("sitp_count").alias("median_stops"), F.median("parques_count").alias("median_parks"),
+    )

@@ -32,6 +32,11 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.current_listings(changes(spark, tables_dir))
 
 
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed as a stored history with validity periods and price changes."""
+    return session.written(L.history(changes(spark, tables_dir)), "listing_history")
+
+
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the change feed into the current listing table and store it."""
     path = os.path.join(session.new_run_dir(spark, "current_listings"), "listings")

@@ -65,6 +65,14 @@ def compute_indicators_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicator_jobs.save_snapshot(spark, table, "indicators_exact")
 
 
+def access_equity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare access to stops and parks across strata and neighbourhoods."""
+    from blockreach.plans import indicator_jobs
+
+    table = proximity.indicators_exact(blocks(spark, tables_dir), amenities(spark, tables_dir), RADIUS)
+    return indicator_jobs.access_equity(table, indicator_jobs.snapshot(spark, tables_dir))
+
+
 def rank_blocks_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best block codes by exact stop and park scores, summed."""
     table = proximity.indicators_exact(blocks(spark, tables_dir), amenities(spark, tables_dir), RADIUS)
