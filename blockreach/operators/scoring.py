@@ -22,6 +22,8 @@ partitions otherwise.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,34 +115,38 @@ def with_quintile_scores(df: DataFrame, columns: dict[str, str],
 
 def approx_quintile_scores(df: DataFrame, columns: dict[str, str],
                            quantiles: int = 1000, accuracy: int = 20000) -> DataFrame:
-    """Scores from an approximate distribution in one aggregation pass.
+    """Scores from an approximate distribution, found in one aggregation pass.
 
-    One pass computes ``quantiles`` evenly spaced approximate quantiles plus
-    the minimum and maximum of every column (sketches merge map-side).  A
-    value's rank is estimated from how many quantiles lie below it and at or
-    below it, so ties still share a score and larger values never score lower.
-    The rank error is about ``1/quantiles + 1/accuracy``.
+    The pass (run at once) takes ``quantiles`` evenly spaced approximate quantiles
+    of every column; sketches merge map-side. They give four cut values per
+    column, so scoring a row is four comparisons. Ties share a score and larger
+    values never score lower. The rank error is about
+    ``1/quantiles + 1/accuracy``.
     """
     probs = [(i + 0.5) / quantiles for i in range(quantiles)]
-    aggs = []
-    for value in columns:
-        aggs += [
-            F.percentile_approx(value, probs, accuracy).alias(f"_q_{value}"),
-            F.min(value).alias(f"_min_{value}"),
-            F.max(value).alias(f"_max_{value}"),
-            F.count(value).alias(f"_n_{value}"),
-        ]
-    stats = df.agg(*aggs).withColumn("_one", F.lit(1))
-    out = df.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
-    for value, score_name in columns.items():
-        qs = F.col(f"_q_{value}")
-        v = F.col(value)
-        below = F.size(F.filter(qs, lambda q: q < v))
-        at_or_below = F.size(F.filter(qs, lambda q: q <= v))
-        pct = (below + at_or_below).cast("double") / F.lit(2.0 * quantiles) + 1 / (2.0 * F.col(f"_n_{value}"))
-        score = F.when(F.col(f"_min_{value}") == F.col(f"_max_{value}"), F.lit(1)).otherwise(
-            F.least(F.lit(5), F.greatest(F.lit(1), F.ceil(pct * F.lit(5.0)).cast("int")))
-        )
-        out = out.withColumn(score_name, F.when(v.isNotNull(), score.cast("int")))
-    drop = ["_one"] + [f"_{p}_{v}" for v in columns for p in ("q", "min", "max", "n")]
-    return out.drop(*drop)
+    stats = df.agg(*(f(value).alias(f"{name}_{i}") for i, value in enumerate(columns) for name, f in (
+        ("marks", lambda v: F.percentile_approx(v, probs, accuracy)), ("least", F.min), ("most", F.max), ("n", F.count)))).first()
+    for i, (value, score_name) in enumerate(columns.items()):
+        v, score = F.col(value), F.lit(1)
+        if stats[f"least_{i}"] != stats[f"most_{i}"]:
+            for above in _cuts(v, stats[f"marks_{i}"], stats[f"n_{i}"]):
+                score = score + above.cast("int")
+        df = df.withColumn(score_name, F.when(v.isNotNull(), score.cast("int")))
+    return df
+
+
+def _cuts(value: Column, marks: list, n: int) -> list[Column]:
+    """For each bucket edge, whether the average percent rank of ``value`` lies above it."""
+    out = []
+    for edge in (0.2, 0.4, 0.6, 0.8):
+        above = F.lit(False)
+        for mark in sorted({*marks}):
+            below, upto = bisect_left(marks, mark), bisect_right(marks, mark)
+            if (below + upto) / (2 * len(marks)) + 1 / (2 * n) > edge:
+                above = value >= F.lit(mark)
+                break
+            if upto / len(marks) + 1 / (2 * n) > edge:
+                above = value > F.lit(mark)
+                break
+        out.append(above)
+    return out

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockreach import config
-from blockreach.session import ensure_checkpoint_dir
+from blockreach.session import ensure_checkpoint_dir, written
 from blockreach.operators import scoring
 from blockreach.plans import proximity
 from blockreach.plans.landing_jobs import amenities, block_layer, blocks
@@ -115,7 +115,7 @@ def min_radius_reaching_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     radii = [100, 200, 400, 800, 1600, 3200]
     b = blocks(spark, tables_dir)
-    stops = amenities(spark, tables_dir).where(F.col("layer") == config.STOP_LAYER)
+    stops = written(amenities(spark, tables_dir).where(F.col("layer") == config.STOP_LAYER), "stops")
     found = None
     remaining = b
     for r in radii:
@@ -193,27 +193,33 @@ def layer_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_pair_count(spark: SparkSession, tables_dir: str, sample_fraction: float = 0.125) -> DataFrame:
     """Estimated pairs within 800 m per layer, to size the exact join.
 
-    Candidate pairs come from the box-level grid join.  Pairs whose whole
-    block box is in reach of the feature are certain and counted exactly;
-    pairs only the exact test could settle are sampled at ``sample_fraction``,
-    tested exactly, and scaled up.  The costly exact geometry test thus runs on
-    a small fraction of the uncertain band.
+    Candidate pairs come from the box-level grid join. Pairs whose whole block
+    box is in reach count as they are. The others are judged by the distance
+    between box centres; how far that is off is measured exactly on a sample of
+    ``sample_fraction`` of them. The estimate's error is thus the sampling error
+    of a small correction, not of the count.
     """
     from blockreach.operators import spatial as S
 
     r = RADIUS
     b = blocks(spark, tables_dir)
-    a = amenities(spark, tables_dir)
+    a = written(amenities(spark, tables_dir), "amenities")
     cand = S.candidate_pairs(proximity.block_shapes(b), proximity.amenity_shapes(a), r)
     sure = S.whole_box_in_reach(r)
-    certain = cand.where(sure).groupBy(F.col("r_layer").alias("layer")).agg(
-        F.count(F.lit(1)).cast("double").alias("certain")
+
+    def apart(axis):
+        return sum(sign * F.col(f"{p}{axis}{end}") for p, sign in (("l_", 0.5), ("r_", -0.5)) for end in ("min", "max"))
+
+    half_sizes = sum(F.col(f"{p}{axis}max") - F.col(f"{p}{axis}min") for p in ("l_", "r_") for axis in "xy") / 4
+    cand = cand.withColumn("near", (F.hypot(apart("x"), apart("y")) <= half_sizes + r).cast("int"))
+    certain = cand.groupBy(F.col("r_layer").alias("layer")).agg(
+        F.sum(F.when(sure, 1).otherwise(F.col("near"))).cast("double").alias("certain")
     )
+    exact = (F.col("d2") <= F.lit(r * r)).cast("int")
     unsure = (
         S.refine_pairs(cand.where(~sure).sample(fraction=sample_fraction, seed=7), bound=r * r)
-        .where(F.col("d2") <= F.lit(r * r))
         .groupBy(F.col("r_layer").alias("layer"))
-        .agg((F.count(F.lit(1)) / F.lit(sample_fraction)).alias("unsure"))
+        .agg((F.sum(exact - F.col("near")) / F.lit(sample_fraction)).alias("unsure"))
     )
     features = a.groupBy("layer").agg(F.count(F.lit(1)).alias("features"))
     n_blocks = b.agg(F.count(F.lit(1)).alias("blocks"))

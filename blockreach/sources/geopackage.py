@@ -18,6 +18,7 @@ mount every executor sees.  Polygons and multipolygons become ``polygon``
 
 from __future__ import annotations
 
+import base64
 import json
 import sqlite3
 import struct
@@ -84,13 +85,10 @@ def _read_wkb(buf: bytes, pos: int):
         (n,) = struct.unpack_from(order + "I", buf, pos)
         pos += 4
         parts = []
-        kind = None
         for _ in range(n):
-            kind, sub, pos = _read_wkb(buf, pos)
+            _, sub, pos = _read_wkb(buf, pos)
             parts += sub
-        if code == 4:
-            return None, [], pos
-        return ("line" if code == 5 else "polygon"), parts, pos
+        return {4: "point", 5: "line", 6: "polygon"}[code], parts, pos
     raise ValueError(f"unsupported WKB geometry type {code}")
 
 
@@ -144,7 +142,7 @@ class _Reader(DataSourceReader):
                 rec = dict(zip(names, row))
                 fid = rec.pop("__rowid__")
                 blob = rec.pop(partition.column, None)
-                attrs = {k: v for k, v in rec.items() if not isinstance(v, (bytes, bytearray))}
+                attrs = {k: base64.b64encode(v).decode() if isinstance(v, bytes) else v for k, v in rec.items()}
                 yield (
                     partition.path, partition.table, int(fid), int(partition.srid),
                     json.dumps(attrs, ensure_ascii=False, default=str), decode_blob(blob),
@@ -169,7 +167,10 @@ class GeoPackageDataSource(DataSource):
 
 
 def read_geopackages(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """All feature tables of ``paths`` as one layer table."""
+    """All feature tables of ``paths`` as one layer table.
+
+    Binary attributes are Base64 text; a multipoint is a point with several parts.
+    """
     from blockreach.functions.geometry import with_srid
     from blockreach.session import ship_package
     from pyspark.sql import functions as F
@@ -177,7 +178,7 @@ def read_geopackages(spark: SparkSession, paths: list[str]) -> DataFrame:
     ship_package(spark)
     spark.dataSource.register(GeoPackageDataSource)
     df = spark.read.format("geopackage").option("paths", ",".join(paths)).load()
-    srids = {r.srid for r in df.select("srid").distinct().collect()}
+    srids = {part.srid for part in _Reader(paths).partitions()}
     if len(srids) == 1:
         df = df.withColumn("geometry", with_srid(F.col("geometry"), srids.pop()))
     return df

@@ -1,3 +1,4 @@
+import json
 import sqlite3
 import struct
 
@@ -36,6 +37,8 @@ def test_decode_blob_variants():
     assert poly["kind"] == "polygon" and len(poly["parts"][0]) == 5
     multi = struct.pack("<BII", 1, 6, 2) + _square(0, 0, 1) + _square(5, 5, 1)
     assert len(decode_blob(_gp(multi))["parts"]) == 2
+    point = struct.pack("<BIdd", 1, 1, 5.0, 6.0)
+    assert decode_blob(_gp(struct.pack("<BII", 1, 4, 2) + point + point)) == {"kind": "point", "parts": [[{"x": 5.0, "y": 6.0}]] * 2}
     empty = b"GP" + bytes([0, 0x11]) + struct.pack("<i", 3116)
     assert decode_blob(empty) is None
 
@@ -54,3 +57,10 @@ def test_reads_many_files(spark, tmp_path):
     assert sum(r.geometry is None for r in rows) == 3
     assert {r.source for r in rows} == set(paths)
     assert any('"ñ"' in r.attributes for r in rows)
+
+
+def test_binary_attributes_are_kept_as_base64(spark, tmp_path):
+    path = str(tmp_path / "binary.gpkg")
+    _make(path, [(b"\x00\x01", _gp(_square(0, 0, 4)))])
+    (row,) = read_geopackages(spark, [path]).collect()
+    assert json.loads(row.attributes)["code"] == "AAE="
