@@ -1,9 +1,9 @@
 """Toxicity scores from a learned lexicon, matched with misspellings, in context.
 
-The lexicon holds word stems that labelled toxic texts share and other texts
-lack. It is a trie; a word is run through it by a Levenshtein automaton, which
-follows all stems within an edit distance at once, so misspelled and inflected
-forms are caught. Each hit is judged in its window of words: within quotation
+The lexicon holds terms that labelled toxic texts share and other texts lack,
+and the shortest beginnings that tell them. It is a trie; a word is run through
+it by a Levenshtein automaton, which follows all terms within an edit distance
+at once, so misspelled and inflected forms are caught. Each hit is judged in its window of words: within quotation
 marks it counts as quoted, not as abuse. A logistic model turns the numbers of
 exact, misspelled and quoted hits into a score.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockreach.llm.tables import fold, pieces, row_words
+from blockreach.llm.tables import fold, pieces, row_words, stored
 from blockreach.session import read_table, ship_package
 
 _LEAST, _MOST = 4, 12  # letters of a stem
@@ -29,39 +29,50 @@ EXACT, MISSPELLED = 1, 2
 
 
 class Lexicon:
-    """Stems as a trie, walked by a Levenshtein automaton."""
+    """Terms and beginnings as a trie, walked by a Levenshtein automaton.
 
-    def __init__(self, stems: list[str], edits_from: int = 6) -> None:
+    ``beginnings`` must match exactly, and so must terms of fewer than
+    ``edits_from`` letters: one edit turns them into common words. What is in
+    ``ordinary`` is no misspelling of a term, however close.
+    """
+
+    def __init__(self, terms: list[str], beginnings: list[str] = (), ordinary: frozenset[str] = frozenset(), edits_from: int = 5) -> None:
         self.root: dict = {}
-        for stem in stems:
+        self.ordinary = ordinary
+        for stem, edits in [*((b, 0) for b in beginnings), *((t, int(len(t) >= edits_from)) for t in terms)]:
             node = self.root
             for letter in stem:
                 node = node.setdefault(letter, {})
-            # Short stems must match exactly: one edit turns them into common words.
-            node[""] = int(len(stem) >= edits_from)
+            node[""] = max(edits, node.get("", 0))
         self._known: dict[str, int] = {}
 
     def match(self, word: str) -> int:
-        """EXACT if the word begins with a stem, MISSPELLED if it begins with one after one edit, else 0.
+        """EXACT if the word begins with an entry, MISSPELLED if it begins with a term after one edit, else 0.
 
-        The first letter has to be right. States are trie nodes with the edits spent so far.
+        An edit adds, drops or replaces a letter or swaps two neighbours; the first
+        letter has to be right. States are trie nodes with the edits spent so far.
         """
         node = self.root.get(word[:1])
         if node is None:
             return 0
-        states, found = {id(node): (node, 0)}, 0
-        for letter in word[1:] + "\0":
+        states, swaps, found = {id(node): (node, 0)}, [], 0
+        for at, letter in enumerate(word[1:] + "\0", 1):
             following: dict = {}
 
             def reach(node: dict, edits: int) -> None:
                 if edits <= 1 and (id(node) not in following or following[id(node)][1] > edits):
                     following[id(node)] = (node, edits)
 
+            half, swaps = swaps, []
+            for other, node in half:
+                if other == letter:
+                    reach(node, 1)  # two letters swapped
             for node, edits in states.values():
                 if "" in node and edits <= node[""]:
                     if not edits:
                         return EXACT
-                    found = MISSPELLED
+                    if word[:at] not in self.ordinary:
+                        found = MISSPELLED
                 if letter in node:
                     reach(node[letter], edits)
                 if not edits:
@@ -71,6 +82,7 @@ class Lexicon:
                             reach(child, 1)  # another letter
                             if letter in child:
                                 reach(child[letter], 1)  # a letter missing
+                                swaps.append((other, child[letter]))
             states = following
             if not states:
                 break
@@ -85,7 +97,7 @@ class Lexicon:
         return kind
 
     def __getstate__(self) -> dict:
-        return {"root": self.root, "_known": {}}
+        return {**self.__dict__, "_known": {}}
 
 
 def _quoted(words: list[str], at: int, window: int) -> bool:
@@ -121,20 +133,49 @@ def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array(toxic, pa.int32())], ["stem", "toxic"])
 
 
+def _close(lexicon: Lexicon):
+    """Of a table of stems, those that pass for a misspelled term."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([lexicon.match(s) == MISSPELLED for s in batch.column(0).to_pylist()], pa.bool_()))
+
+    return run
+
+
 def learned_lexicon(known: DataFrame, most_stems: int = 5000, least_texts: int = 5) -> Lexicon:
-    """Stems that at least ``least_texts`` toxic texts of ``known`` (text, toxic) hold and under 2% as many others, for equal numbers of each."""
+    """Stems that at least ``least_texts`` toxic texts of ``known`` (text, toxic) hold and under 2% as many others, for equal numbers of each.
+
+    A stem is a term if no longer one is nearly as frequent: "idiot", not
+    "idio". Words close to a term that other texts hold too are ordinary.
+    """
     n, toxic = known.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     if not n or not toxic or toxic == n:
         return Lexicon([])
-    counts = known.mapInArrow(_stems, "stem string, toxic int").groupBy("stem").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
+    counts = stored(known.mapInArrow(_stems, "stem string, toxic int").groupBy("stem").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")), "toxicity-stems")
     clean = (F.col("n") - F.col("t")) / (n - toxic)
     good = counts.where((F.col("t") >= max(least_texts, toxic // 200)) & (clean < 0.02 * F.col("t") / toxic))
     rows = good.orderBy(F.desc("t"), F.length("stem"), "stem").limit(most_stems).collect()
+    texts = {r["stem"]: r["t"] for r in rows}
+    whole = set(texts) - {s[:-1] for s, t in texts.items() if t >= 0.9 * texts.get(s[:-1], np.inf)}
     chosen: set[str] = set()
-    for stem in sorted((r["stem"] for r in rows), key=len):
+    for stem in sorted(texts, key=len):
         if not any(stem[:k] in chosen for k in range(_LEAST, len(stem))):
             chosen.add(stem)
-    return Lexicon(sorted(chosen))
+    terms, beginnings = sorted(whole), sorted(chosen)
+    common = counts.where(clean >= 0.2 * F.col("t") / toxic).select("stem").mapInArrow(_close(Lexicon(terms, beginnings)), "stem string")
+    return Lexicon(terms, beginnings, frozenset(r["stem"] for r in common.collect()))
+
+
+def with_misspelled(x: np.ndarray) -> np.ndarray:
+    """The rows of ``features``, then each again as if all its exact hits were misspelled.
+
+    Few labelled texts misspell a term, so a model would not learn what that means.
+    """
+    again = np.zeros_like(x)
+    again[:, 1] = np.log1p(np.expm1(x[:, 0]) + np.expm1(x[:, 1]))
+    again[:, 2] = x[:, 2]
+    return np.vstack((x, again))
 
 
 def fitted_weights(x: np.ndarray, toxic: np.ndarray, ridge: float = 0.1) -> np.ndarray:
@@ -184,10 +225,11 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_00
     chosen = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic"))
     chosen = chosen.dropDuplicates(["labelled_id"]).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(labelled_rows)
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic")
+    known = stored(known, "toxicity-labelled")
     lexicon = learned_lexicon(known)
     examples = known.mapInArrow(_exampled(lexicon), "x array<double>, toxic int").toArrow()
     x = np.array(examples.column("x").to_pylist(), np.float64).reshape(-1, 4)
-    model = context.broadcast((lexicon, fitted_weights(x, examples.column("toxic").to_numpy())))
+    model = context.broadcast((lexicon, fitted_weights(with_misspelled(x), np.tile(examples.column("toxic").to_numpy(), 2))))
     return docs.mapInArrow(_scored(model), T.StructType([*docs.schema, T.StructField("score", T.DoubleType())]))
 
 

@@ -178,6 +178,18 @@ def test_toxicity_learns_misspelled_terms(spark):
     assert [lexicon.match(w) for w in ("blorghead", "blorgheads", "blorhead", "blorgghead", "blorgfead", "blarghaed", "")] == [1, 1, 2, 2, 2, 0, 0]
 
 
+def test_toxicity_of_terms_misspelled_early(spark):
+    rng = random.Random(12)
+    # Mild insults in made-up texts, misspelled on purpose.
+    bad = ["idiot", "stupid", "moron"]
+    rows = [(i, prose(rng, 30) + (f" {rng.choice(bad)} " if i % 3 == 0 else f" {rng.choice(['motor', 'studio'])} ") + prose(rng, 30)) for i in range(300)]
+    new = ["idoit", "stuipd", "moorn", "iddiot", "stpid", "motor"]
+    docs = frame(spark, rows + [(1000 + i, f"{prose(rng, 30)} {word} {prose(rng, 30)}") for i, word in enumerate(new)])
+    labels = frame(spark, [(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["score"] for r in toxicity.with_toxicity(docs, labels).collect()}
+    assert [found[1000 + i] >= 0.7 for i in range(len(new))] == [True] * 5 + [False]
+
+
 def test_personal_data_contexts_find_unseen_identifiers(spark):
     # Invented addresses and badge numbers.
     rows = [(i, f"Staff contact: u{i}@mail{i}.example or so") for i in range(90)] + [(100 + i, f"Staff contact: QX-{i}-77 or so") for i in range(5)] + ODD
