@@ -5,7 +5,7 @@ letter after up to three before it, where a word starts and ends with a space.
 N-gram counts are summed over all texts that name their language; the model's
 tables are arrays sorted by n-gram hash. A text gets the language of the lowest
 cross-entropy per letter. It is rejected if even that one is higher than texts
-of the language ever are, by a limit calibrated on known texts.
+of the language ever are, by a limit calibrated on all its known texts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockreach.llm.tables import fold, pieces, row_words
+from blockreach.llm.tables import fold, pieces, row_words, stored
 from blockreach.llm.word_sets import mixed
 from blockreach.session import read_table, ship_package
 
@@ -127,18 +127,20 @@ class LanguageModels:
             out[:, k] = (sums[starts[1:]] - sums[starts[:-1]]) / np.maximum(n, 1)
         return out, n
 
-    def calibrate(self, sample: pa.Table) -> None:
-        """Sets the limits of rejection so that no text of the sample comes near them."""
-        parts = [self.entropies(batch.column(0)) for batch in pieces(sample.to_batches(), "text")]
-        if not parts:
-            return
-        entropy, n = (np.concatenate(x) for x in zip(*parts))
-        langs = sample.column("lang").to_pylist()
-        for k, name in enumerate(self.names):
-            own = np.array([x == name for x in langs]) & (n > 0)
-            if own.any():
-                self.usual[k] = np.average(entropy[own, k], weights=n[own])
-                self.spread[k] = 1.5 * max(1.0, (np.abs(entropy[own, k] - self.usual[k]) * np.sqrt(n[own])).max())
+    def calibrate(self, known: DataFrame) -> None:
+        """Sets the limits of rejection well above what 999 of 1,000 known texts of each language reach.
+
+        All of ``known`` (text, lang) counts, so a rare language is judged as
+        well in a large corpus as in a small one, and a few wrong labels don't matter.
+        """
+        models = known.sparkSession.sparkContext.broadcast(self)
+        own = stored(known.mapInArrow(_own_entropies(models), "lang string, entropy double, n double"), "language-entropies")
+        usual = own.groupBy("lang").agg((F.sum(F.col("entropy") * F.col("n")) / F.sum("n")).alias("usual"))
+        off = F.abs(F.col("entropy") - F.col("usual")) * F.sqrt("n")
+        limits = own.join(F.broadcast(usual), "lang").groupBy("lang").agg(F.first("usual"), F.percentile_approx(off, 0.999))
+        for lang, mean, most in limits.collect():
+            k = self.names.index(lang)
+            self.usual[k], self.spread[k] = mean, 1.5 * max(1.0, most)
 
     def predict(self, texts: pa.Array) -> pa.RecordBatch:
         entropy, n = self.entropies(texts)
@@ -151,11 +153,26 @@ class LanguageModels:
         return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(high | (n == 0))], ["lang_pred", "score", "rejected"])
 
 
-def learned_models(known: DataFrame, most_grams: int = 200_000, calibration_rows: int = 4000) -> LanguageModels:
+def _own_entropies(models):
+    """Cross-entropy of each text with letters in the language it names."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single = {name: LanguageModels({name: model}) for name, model in zip(models.value.names, models.value.models)}
+        for batch in pieces(batches, "text"):
+            for lang in pc.unique(batch.column(1)).to_pylist():
+                if lang in single:
+                    entropy, n = single[lang].entropies(batch.column(0).filter(pc.equal(batch.column(1), lang)))
+                    some = n > 0
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * int(some.sum()), pa.string()), pa.array(entropy[some, 0]), pa.array(n[some].astype(np.float64))], ["lang", "entropy", "n"])
+
+    return run
+
+
+def learned_models(known: DataFrame, most_grams: int = 200_000) -> LanguageModels:
     """Models of every language named in ``known`` (text, lang), from all its texts.
 
     A language keeps its ``most_grams`` most frequent n-grams, which bounds what
-    is sent to the tasks. Limits of rejection come from about ``calibration_rows`` texts.
+    is sent to the tasks.
     """
     known = known.select("text", "lang").where("text is not null and lang is not null")
     counts = known.mapInArrow(_counted, "lang string, left long, right long, n long").groupBy("lang", "left", "right").agg(F.sum("n").alias("n"))
@@ -169,8 +186,7 @@ def learned_models(known: DataFrame, most_grams: int = 200_000, calibration_rows
         models[lang] = KneserNey(np.stack([left >> 21, left & mask, right >> 21, right & mask], axis=1).astype(np.uint32), own.column("n").to_numpy())
     found = LanguageModels(models)
     if models:
-        share = int(1_000_000 * calibration_rows / max(known.count(), calibration_rows))
-        found.calibrate(known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * calibration_rows).toArrow())
+        found.calibrate(known)
     return found
 
 

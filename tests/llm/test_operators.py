@@ -163,6 +163,17 @@ def test_language_held_out_accuracy(spark):
     assert found[100]["lang_pred"] == found[101]["lang_pred"] == "und" and found[102]["rejected"]
 
 
+def test_rare_language_in_a_large_corpus_rejects_other_texts(spark):
+    rng = random.Random(13)
+    say = lambda: " ".join("".join(rng.choices(["ción", "ado", "ez"], k=3)) for _ in range(30))
+    common = spark.range(200_000).selectExpr("translate(cast(id * 7919 as string), '0123456789', 'kalomitusn') as text", "'aa' as lang")
+    known = common.union(frame(spark, [(say(), "cc") for _ in range(8)], "text string, lang string"))
+    docs = frame(spark, [(i, say()) for i in range(20)] + [(100, "zzcc dzzc eezd czcz " * 20)])
+    found = {r["doc_id"]: r for r in language_id.with_language(docs, known).collect()}
+    assert all(found[i]["lang_pred"] == "cc" and not found[i]["rejected"] for i in range(20))
+    assert found[100]["lang_pred"] == "cc" and found[100]["rejected"]
+
+
 def test_toxicity_learns_misspelled_terms(spark):
     rng = random.Random(10)
     # Invented insults.
