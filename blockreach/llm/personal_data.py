@@ -30,7 +30,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@][^ \n]*")
-_MENTION = "array<struct<kind:string,start:long,end:long,context:string,value:long>>"
+_PAIR = 0x9E3779B97F4A7C15
+_MOST_BITS = 1 << 26
+_MENTION = "array<struct<kind:string,start:long,end:long,context:long,value:long>>"
 
 
 def luhn(digits: str) -> bool:
@@ -66,16 +68,19 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
-def _context(text: str, start: int) -> str | None:
-    """The two chunks before a position that begins a chunk."""
+def _context(text: str, start: int) -> int | None:
+    """A hash of the two chunks before a position that begins a chunk."""
     if start < 2 or text[start - 1] not in " \n":
         return None
     left = text[max(0, start - 80) : start - 1].replace("\n", " ").split(" ")
     whole = len(left) > 2 or len(left) == 2 and start <= 80
-    return " ".join(left[-2:]).lower() if whole and left[-1] and left[-2] else None
+    if not (whole and left[-1] and left[-2]):
+        return None
+    first, second = (xxhash.xxh64_intdigest(w.lower()) for w in left[-2:])
+    return (first * _PAIR + second + (1 << 63)) % (1 << 64) - (1 << 63)
 
 
-def mentions(text: str) -> list[tuple[str | None, int, int, str | None, int]]:
+def mentions(text: str) -> list[tuple[str | None, int, int, int | None, int]]:
     """Exact spans, then other tokens with a digit or @ (kind None); each with context and a hash of its value."""
     found = exact_spans(text)
     out = [(KINDS[kind], start, end) for start, kind, end in found]
@@ -92,7 +97,7 @@ def mentions(text: str) -> list[tuple[str | None, int, int, str | None, int]]:
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("context", pa.string()), ("value", pa.int64())]))
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("context", pa.int64()), ("value", pa.int64())]))
     names = ("kind", "start", "end", "context", "value")
     for batch in pieces(batches, "text"):
         marked = (re.search("[0-9]|@", t) and t for t in batch.column(1).fill_null("").to_numpy(zero_copy_only=False))
@@ -100,39 +105,43 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], ["doc_id", "mentions"])
 
 
-def _occurrences(contexts):
-    """How often each context occurs, whatever follows."""
+def _context_bits(patterns: DataFrame) -> np.ndarray:
+    """A bit for each value that the low bits of a pattern's context take, in words of 64.
+
+    Their number is bounded: with very many patterns more contexts pass that are none, and the join drops them.
+    """
+    size = 1 << min(_MOST_BITS.bit_length() - 1, max(10, (16 * patterns.count()).bit_length()))
+    place = F.col("context").bitwiseAND(F.lit(size - 1))
+    slots = patterns.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy()
+    return bits
+
+
+def _occurrences(known):
+    """How often each context occurs, whatever follows; contexts without their bit in ``known`` are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [c.split(" ") for c in contexts.value]
-        first = {w: i for i, w in enumerate(dict.fromkeys(a for a, _ in pairs))}
-        second = {w: i for i, w in enumerate(dict.fromkeys(b for _, b in pairs))}
-        codes = np.array([first[a] * len(second) + second[b] for a, b in pairs])
-        order = np.argsort(codes)
+        bits = known.value
         for batch in pieces(batches, "text"):
             words, places, starts = row_words(batch.column(0))
-            lower = [w.lower() for w in words.to_numpy(zero_copy_only=False)]
-            left = np.array([first.get(w, -1) for w in lower])[places]
-            right = np.array([second.get(w, -1) for w in lower])[places]
-            right[starts[:-1]] = -1  # a text's first word has none before it
-            met = np.flatnonzero((right[1:] >= 0) & (left[:-1] >= 0)) + 1
-            code = left[met - 1] * len(second) + right[met]
-            at = np.minimum(np.searchsorted(codes[order], code), len(codes) - 1)
-            n = np.bincount(order[at[codes[order][at] == code]], minlength=len(codes))
-            some = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array([contexts.value[i] for i in some], pa.string()), pa.array(n[some], pa.int64())], ["context", "total"])
+            hashes = np.array([xxhash.xxh64_intdigest(w.lower()) for w in words.to_numpy(zero_copy_only=False)], np.uint64)[places]
+            within = np.ones(len(hashes), bool)
+            within[starts[:-1]] = False  # a text's first word has none before it
+            pairs = (hashes[:-1] * np.uint64(_PAIR) + hashes[1:])[within[1:]].view(np.int64)
+            place = pairs & (64 * len(bits) - 1)
+            context, n = np.unique(pairs[bits[place >> 6] >> (place & 63) & 1 == 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(n.astype(np.int64))], ["context", "total"])
 
     return run
 
 
-def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5, most_patterns: int = 10_000, trust: float = 0.8) -> DataFrame:
+def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5, trust: float = 0.8) -> DataFrame:
     """The personal data of each text: (doc_id, spans), spans an array of (start, kind, end, exact), ends exclusive, in characters.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null or
     empty text has no spans. A context becomes a pattern when at least
-    ``least_seeds`` different seeds follow it; of those, the ``most_patterns``
-    with the most seeds are used, which bounds what is sent to the tasks.
-    Spans found by form are always kept.
+    ``least_seeds`` different seeds follow it. Spans found by form are always kept.
     """
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", "text")
@@ -140,13 +149,12 @@ def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5, most_p
     found = stored(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "mentions"), "personal-data")
     each = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     seeds = each.where("kind is not null and context is not null").groupBy("context").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", True).alias("led_to"))
-    patterns = stored(seeds.where(F.col("seeds") >= least_seeds).orderBy(F.desc("seeds"), "context").limit(most_patterns), "personal-patterns")
-    names = [r[0] for r in patterns.select("context").collect()]
+    patterns = stored(seeds.where(F.col("seeds") >= least_seeds), "personal-patterns")
     exact = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()), lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end"), F.lit(True).alias("exact")))
-    if not names:
+    if patterns.isEmpty():
         return found.select("doc_id", exact.alias("spans"))
 
-    totals = texts.select("text").mapInArrow(_occurrences(docs.sparkSession.sparkContext.broadcast(names)), "context string, total long")
+    totals = texts.select("text").mapInArrow(_occurrences(docs.sparkSession.sparkContext.broadcast(_context_bits(patterns))), "context long, total long")
     patterns = stored(patterns.join(totals.groupBy("context").agg(F.sum("total").alias("total")), "context"), "personal-totals")
     # The graph: how often each value follows each pattern. Seeds keep a score of 1.
     edges = each.join(patterns.select("context"), "context").groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("kind").isNotNull().cast("double")).alias("seed"))

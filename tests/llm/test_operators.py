@@ -210,6 +210,14 @@ def test_personal_data_contexts_find_unseen_identifiers(spark):
     assert found[901] == found[908] == []
 
 
+def test_personal_data_keeps_rare_contexts_among_many(spark):
+    # Invented addresses and badge numbers: 10,100 contexts with six addresses each, one with five.
+    rows = [(i, " ".join(f"of the{i} u{i}x{k}@mail.example" for k in range(6))) for i in range(10_100)]
+    rows += [(20_000 + i, f"Staff contact: u{i}@mail{i}.example or so") for i in range(5)] + [(30_000, "Staff contact: u1@mail1.example and Staff contact: QX-1-77")]
+    found = personal_data.personal_data(frame(spark, rows), trust=0.6).where("doc_id = 30000").first()["spans"]
+    assert [(s["start"], s["kind"], s["exact"]) for s in found] == [(15, "email", True), (51, "email", False)]
+
+
 def test_chat_windows_read_back(spark):
     rng = random.Random(11)
     # Made-up turns, some with the template's own control strings.
