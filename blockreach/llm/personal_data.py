@@ -30,6 +30,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@][^ \n]*")
+_GROUP = re.compile(r"[(+]*[0-9][0-9()-]*")
+_NEXT_GROUP = re.compile(r" (?:- )?[(]?[0-9][0-9()-]*(?=[.,;:!?]*(?:[ \n]|\Z))")
+_MOST_DIGITS = 19  # of a card number, the longest kind
 _PAIR = 0x9E3779B97F4A7C15
 _MOST_BITS = 1 << 26
 _MENTION = "array<struct<kind:string,start:long,end:long,context:long,value:long>>"
@@ -80,17 +83,35 @@ def _context(text: str, start: int) -> int | None:
     return (first * _PAIR + second + (1 << 63)) % (1 << 64) - (1 << 63)
 
 
+def _number_end(text: str, start: int, end: int, limit: int) -> int:
+    """Where a number ends whose first group of digits is given, if more groups follow it before ``limit``."""
+    if _GROUP.fullmatch(text, start, end):
+        digits = sum(map(str.isdigit, text[start:end]))
+        while group := _NEXT_GROUP.match(text, end, limit):
+            digits += sum(map(str.isdigit, group[0]))
+            if digits > _MOST_DIGITS:
+                break
+            end = group.end()
+    return end
+
+
 def mentions(text: str) -> list[tuple[str | None, int, int, int | None, int]]:
-    """Exact spans, then other tokens with a digit or @ (kind None); each with context and a hash of its value."""
+    """Exact spans, then other tokens with a digit or @ (kind None); each with context and a hash of its value.
+
+    Groups of digits joined by spaces, brackets or hyphens are one token.
+    """
     found = exact_spans(text)
     out = [(KINDS[kind], start, end) for start, kind, end in found]
     ends = sorted((s, e) for s, _, e in found)
-    at = 0
+    at = last = 0
     for match in _MARKED.finditer(text):
+        if match.start() < last:
+            continue
         start = max(text.rfind(" ", 0, match.start()), text.rfind("\n", 0, match.start())) + 1
-        end = match.start() + len(match[0].rstrip(".,;:!?)"))
         while at < len(ends) and ends[at][1] <= start:
             at += 1
+        last = _number_end(text, start, match.end(), ends[at][0] if at < len(ends) else len(text))
+        end = match.start() + len(text[match.start() : last].rstrip(".,;:!?)"))
         if end - start >= 5 and (at == len(ends) or ends[at][0] >= end):
             out.append((None, start, end))
     return [(kind, start, end, _context(text, start), xxhash.xxh64_intdigest(text[start:end]) - (1 << 63)) for kind, start, end in out]

@@ -210,6 +210,16 @@ def test_personal_data_contexts_find_unseen_identifiers(spark):
     assert found[901] == found[908] == []
 
 
+def test_personal_data_finds_numbers_in_groups(spark):
+    # Invented phone and card numbers; the card number's check digit is wrong.
+    new = ["(017) 555-7713", "555 123 4567", "4111 1111 1111 1112", "555 - 123 4567", "12 34"]
+    rows = [(i, f"Call me at: +1 555 010 {1000 + i} or so") for i in range(90)] + [(100 + i, f"Call me at: {number}, or 7 so") for i, number in enumerate(new)]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.personal_data(frame(spark, rows)).collect()}
+    assert [[(s["start"], s["end"], s["kind"]) for s in found[100 + i]] for i in range(len(new))] == [[(12, 12 + len(number), "phone")] for number in new]
+    tokens = lambda text: [text[start:end] for _, start, end, _, _ in personal_data.mentions(text)]
+    assert tokens("12 345 6th 1234 a1b2c3 55 66 u@mail.example 3.1415 92") == ["u@mail.example", "12 345", "a1b2c3", "55 66", "3.1415"]
+
+
 def test_personal_data_keeps_rare_contexts_among_many(spark):
     # Invented addresses and badge numbers: 10,100 contexts with six addresses each, one with five.
     rows = [(i, " ".join(f"of the{i} u{i}x{k}@mail.example" for k in range(6))) for i in range(10_100)]
