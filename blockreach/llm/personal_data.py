@@ -12,6 +12,7 @@ too, under the kind of the seeds that led to them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockreach.llm.tables import pieces, row_words, stored
+from blockreach.llm.tables import bit_table, in_table, pieces, row_words, span_report, stored
 from blockreach.session import read_table, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -34,7 +35,7 @@ _GROUP = re.compile(r"[(+]*[0-9][0-9()-]*")
 _NEXT_GROUP = re.compile(r" (?:- )?[(]?[0-9][0-9()-]*(?=[.,;:!?]*(?:[ \n]|\Z))")
 _MOST_DIGITS = 19  # of a card number, the longest kind
 _PAIR = 0x9E3779B97F4A7C15
-_MOST_BITS = 1 << 26
+_MOST_CONTEXTS = 1 << 20  # held by a task before it hands on their counts
 _MENTION = "array<struct<kind:string,start:long,end:long,context:long,value:long>>"
 
 
@@ -52,8 +53,9 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
     out, last = [], 0
     if "@" in text:
         for match in _DOMAIN.finditer(text):
-            before = text[last : match.start()]
-            start = last + len(before.rstrip(_LOCAL))
+            start = match.start()
+            while start > last and text[start - 1] in _LOCAL:
+                start -= 1
             if start < match.start():
                 last = match.end()
                 out.append((start, 0, last))
@@ -107,7 +109,7 @@ def mentions(text: str) -> list[tuple[str | None, int, int, int | None, int]]:
     for match in _MARKED.finditer(text):
         if match.start() < last:
             continue
-        start = max(text.rfind(" ", 0, match.start()), text.rfind("\n", 0, match.start())) + 1
+        start = max(last - 1, text.rfind(" ", last, match.start()), text.rfind("\n", last, match.start())) + 1
         while at < len(ends) and ends[at][1] <= start:
             at += 1
         last = _number_end(text, start, match.end(), ends[at][0] if at < len(ends) else len(text))
@@ -126,33 +128,22 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], ["doc_id", "mentions"])
 
 
-def _context_bits(patterns: DataFrame) -> np.ndarray:
-    """A bit for each value that the low bits of a pattern's context take, in words of 64.
-
-    Their number is bounded: with very many patterns more contexts pass that are none, and the join drops them.
-    """
-    size = 1 << min(_MOST_BITS.bit_length() - 1, max(10, (16 * patterns.count()).bit_length()))
-    place = F.col("context").bitwiseAND(F.lit(size - 1))
-    slots = patterns.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(size // 64, np.int64)
-    bits[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy()
-    return bits
-
-
 def _occurrences(known):
-    """How often each context occurs, whatever follows; contexts without their bit in ``known`` are left out."""
+    """How often each context whose hash is in the table ``known`` occurs, whatever follows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = known.value
+        total: Counter[int] = Counter()
         for batch in pieces(batches, "text"):
             words, places, starts = row_words(batch.column(0))
             hashes = np.array([xxhash.xxh64_intdigest(w.lower()) for w in words.to_numpy(zero_copy_only=False)], np.uint64)[places]
             within = np.ones(len(hashes), bool)
             within[starts[:-1]] = False  # a text's first word has none before it
             pairs = (hashes[:-1] * np.uint64(_PAIR) + hashes[1:])[within[1:]].view(np.int64)
-            place = pairs & (64 * len(bits) - 1)
-            context, n = np.unique(pairs[bits[place >> 6] >> (place & 63) & 1 == 1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(n.astype(np.int64))], ["context", "total"])
+            total.update(pairs[in_table(known.value, pairs)].tolist())
+            if len(total) > _MOST_CONTEXTS:
+                yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array(total.values(), pa.int64())], ["context", "total"])
+                total.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array(total.values(), pa.int64())], ["context", "total"])
 
     return run
 
@@ -175,7 +166,7 @@ def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5, trust:
     if patterns.isEmpty():
         return found.select("doc_id", exact.alias("spans"))
 
-    totals = texts.select("text").mapInArrow(_occurrences(docs.sparkSession.sparkContext.broadcast(_context_bits(patterns))), "context long, total long")
+    totals = texts.select("text").mapInArrow(_occurrences(docs.sparkSession.sparkContext.broadcast(bit_table(patterns.select(F.col("context").alias("hash"))))), "context long, total long")
     patterns = stored(patterns.join(totals.groupBy("context").agg(F.sum("total").alias("total")), "context"), "personal-totals")
     # The graph: how often each value follows each pattern. Seeds keep a score of 1.
     edges = each.join(patterns.select("context"), "context").groupBy("context", "value").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("kind").isNotNull().cast("double")).alias("seed"))
@@ -193,11 +184,4 @@ def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5, trust:
 
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of all documents: counts by kind, a digest of the spans found by form, and all spans."""
-    found = personal_data(read_table(spark, tables_dir, "documents"))
-    number = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind)
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], number(s["kind"]), s["end"], s["kind"].alias("kind"), s["exact"].alias("exact"))))
-    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    found = found.select("doc_id", ordered.alias("spans"))
-    base = F.filter("spans", lambda s: s["exact"])
-    counted = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(counted, KINDS), F.sha2(line(base), 256).alias("base_sha256"), line("spans").alias("spans"))
+    return span_report(personal_data(read_table(spark, tables_dir, "documents")), KINDS)

@@ -118,3 +118,36 @@ def joining_links(linked: np.ndarray) -> list[tuple[int, int]]:
                 out += [(at, int(x)) for x in found]
                 reached += found.tolist()
     return out
+
+
+_LEAST_BITS, _MOST_BITS = 24, 28
+
+
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A bit for each value that the low bits of the long column ``hash`` take, in words of 64.
+
+    2 MB at least and 32 MB at most, whatever the number of hashes. ``in_table``
+    is true for each of them and seldom for others; users count or compare exactly
+    what passes.
+    """
+    size = 1 << min(_MOST_BITS, max(_LEAST_BITS, (64 * hashes.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(F.lit(size - 1))
+    slots = hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy()
+    return bits
+
+
+def in_table(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & (64 * len(bits) - 1)
+    return bits[place >> 6] >> (place & 63) & 1 == 1
+
+
+def span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """For each row of (doc_id, spans): counts by kind and a digest of the exact spans, and all spans as text."""
+    number = lambda kind: F.array_position(F.array(*map(F.lit, kinds)), kind)
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], number(s["kind"]), s["end"], s["kind"].alias("kind"), s["exact"].alias("exact"))))
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["exact"])
+    counted = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", ordered.alias("spans")).select("doc_id", *map(counted, kinds), F.sha2(line(base), 256).alias("base_sha256"), line("spans").alias("spans"))
