@@ -49,7 +49,7 @@ class Numbers(dict):
 class HatTrie:
     """Counts of 64-bit keys; the upper 32 bits are the prefix."""
 
-    def __init__(self, burst: int = 1 << 17, most: int = 1 << 21) -> None:
+    def __init__(self, burst: int = 1 << 16, most: int = 1 << 19) -> None:
         self.burst, self.most = burst, most
         self.lows = [-(1 << 63)]  # where each container's range starts
         self.containers: list[list[tuple[np.ndarray, np.ndarray]]] = [[]]
@@ -127,7 +127,7 @@ def _encoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _grouped_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
     """The distinct words of each batch, each with its group and a tab before it, their hashes, the word at each place, and its piece."""
-    for batch in pieces(batches, "text", 1 << 22):
+    for batch in pieces(batches, "text"):
         distinct, place, piece, text = _tokens(batch.column(0))
         if len(place):
             groups = batch.column(1).dictionary_encode()
@@ -204,7 +204,7 @@ def _counted(longest: int, known, burst: int, most: int):
     return run
 
 
-def frequent_phrases(docs: DataFrame, group: str, longest: int = 3, least: int = 10, burst: int = 1 << 17, most: int = 1 << 21) -> DataFrame:
+def frequent_phrases(docs: DataFrame, group: str, longest: int = 3, least: int = 10, burst: int = 1 << 16, most: int = 1 << 19) -> DataFrame:
     """All phrases of up to ``longest`` words that occur at least ``least`` times: (group, size, phrase, n).
 
     Each group's phrase of size 0, the empty one, has the number of its words.
@@ -227,7 +227,7 @@ def _words(phrase: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), start, length), " ")
 
 
-def collocations(docs: DataFrame, group: str = "lang", longest: int = 3, least: int = 10, covered: int = 50, burst: int = 1 << 17, most: int = 1 << 21) -> DataFrame:
+def collocations(docs: DataFrame, group: str = "lang", longest: int = 3, least: int = 10, covered: int = 50, burst: int = 1 << 16, most: int = 1 << 19) -> DataFrame:
     """Phrases of 2 to ``longest`` words with the strength of their bond: (group, phrase, a, l, r, n, score).
 
     Texts are split into pieces at ``.,;:!?`` and line ends, pieces into words at
