@@ -115,7 +115,8 @@ def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     found, fit = whitened_vectors(table.select("vec_id", grid.alias("embedding")))
     away = F.zip_with("embedding", F.lit(fit["sums"]).cast("array<long>"), lambda x, s: (x.cast("decimal(19,0)") * fit["n"] - s).cast("decimal(38,0)"))
     deviation = F.aggregate(away, F.lit(0).cast("decimal(38,0)"), lambda total, a: F.try_add(total, F.try_multiply(a, a)).cast("decimal(38,0)"))
-    found = found.select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    found = found.select("vec_id", deviation.try_cast("long").alias("deviation"), "whitened")
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return found.select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
