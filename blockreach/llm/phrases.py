@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than chance has it.
 
-Two passes over the texts count phrases. The first one counts hashes of single
-words and of pairs, so that the second one leaves out whatever holds a rare pair
-and counts the rest exactly, word by word.
+Hashes of phrases are counted first, level by level: single words and pairs, then
+longer phrases whose parts are all frequent. A last pass counts exactly, word by
+word, the few phrases whose hashes occur often enough.
 
 Each task counts with a HAT-trie: hash containers under a shallow trie of word
 numbers. A container holds all phrases between two prefixes; one that grows too
@@ -113,10 +113,10 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarr
     return words.dictionary, words.indices.to_numpy(), piece, np.searchsorted(bounds, starts, side="right") - 1
 
 
-def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each word and the next one."""
-    total = hashes[:-1] * _STEP + hashes[1:]
-    return total ^ (total >> np.uint64(32))
+def _longer(hashes: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all phrases of ``size`` words, from those of one word less; 40 bits, so that sorted runs compress well."""
+    total = hashes[: len(word) - size + 1] * _STEP + word[size - 1 :]
+    return (total ^ (total >> np.uint64(31))) * _STEP >> np.uint64(24)
 
 
 def _encoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,15 +138,27 @@ def _grouped_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[st
             yield names, np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names)), place, piece
 
 
-def _hash_counts(burst: int, most: int):
-    """How often the hash of each word and of each pair of words occurs."""
+def _hash_counts(size: int, known, burst: int, most: int):
+    """How often the hash of each phrase of ``size`` words occurs, if both parts one word shorter are in the table ``known``.
+
+    The first level, pairs, takes all of them and counts single words, too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = HatTrie(burst, most)
         rows = lambda least=None: (pa.RecordBatch.from_arrays([*map(pa.array, part)], ["hash", "n"]) for part in trie.spilled(least))
         for _, hashes, place, piece in _grouped_tokens(batches):
-            word = hashes[place]
-            trie.add(np.concatenate((word.view(np.int64), _pair_hashes(word).view(np.int64)[piece[:-1] == piece[1:]])))
+            word = found = hashes[place]
+            for k in range(2, size):
+                found = _longer(found, word, k)
+            part = found.view(np.int64)
+            on = piece[: len(piece) - size + 1] == piece[size - 1 :]
+            if size == 2:
+                trie.add(part)
+            else:
+                frequent = in_table(known.value, part)
+                on &= frequent[:-1] & frequent[1:]
+            trie.add(_longer(found, word, size).view(np.int64)[on])
             yield from rows()
         yield from rows(0)
 
@@ -154,13 +166,13 @@ def _hash_counts(burst: int, most: int):
 
 
 def _counted(longest: int, known, burst: int, most: int):
-    """Counts phrases of up to ``longest`` words whose words and pairs are all in the table ``known``, and all words as the empty phrase.
+    """Counts phrases of up to ``longest`` words whose hashes are in the table ``known``, and all words as the empty phrase.
 
     A phrase's name is its group, a tab and its words; words hold no tab.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tries, numbers, total = [HatTrie(burst, most // longest) for _ in range(longest)], Numbers(), Counter()
+        tries, numbers, total = [HatTrie(burst, most) for _ in range(longest)], Numbers(), Counter()
 
         def rows(least: int | None = None) -> Iterator[pa.RecordBatch]:
             names = None
@@ -177,23 +189,23 @@ def _counted(longest: int, known, burst: int, most: int):
             for name, n in zip(names, np.bincount(place, minlength=len(names)).tolist()):
                 total[name[: name.rindex("\t") + 1]] += n
             frequent = in_table(known.value, hashes.view(np.int64))
-            word = np.zeros(len(names), np.int64)
-            word[frequent] = [numbers[names[i]] for i in np.flatnonzero(frequent).tolist()]
-            word, starts = word[place], np.flatnonzero(frequent[place])
-            tries[0].add(word[starts] << 32)
-            follows = np.append(in_table(known.value, _pair_hashes(hashes[place]).view(np.int64)) & (piece[:-1] == piece[1:]), False)
-            prefix = word[starts]
+            number = np.zeros(len(names), np.int64)
+            number[frequent] = [numbers[names[i]] for i in np.flatnonzero(frequent).tolist()]
+            number, word = number[place], hashes[place]
+            tries[0].add(number[frequent[place]] << 32)
+            found = word
             for size in range(2, longest + 1):
-                on = follows[starts + size - 2]
-                starts, prefix = starts[on], prefix[on]
-                keys = prefix << 32 | word[starts + size - 1]
-                tries[size - 1].add(keys)
-                if size < longest:
-                    # The phrase is the next size's prefix and gets a number, too.
-                    found, code = _encoded(keys)
+                found = _longer(found, word, size)
+                on = in_table(known.value, found.view(np.int64)) & (piece[: len(piece) - size + 1] == piece[size - 1 :])
+                starts = np.flatnonzero(on)
+                starts = starts[np.logical_and.reduce([frequent[place[starts + k]] for k in range(size)])]
+                prefix = number[starts]
+                for k in range(1, size - 1):  # all words but the last are the prefix and get one number
+                    parts, code = _encoded(prefix << 32 | number[starts + k])
                     known_names = list(numbers)
-                    longer = [numbers[f"{known_names[k >> 32]} {known_names[k & _WORD].rpartition('\t')[2]}"] for k in found.tolist()]
-                    prefix = np.array(longer, np.int64)[code]
+                    parts = [numbers[f"{known_names[p >> 32]} {known_names[p & _WORD].rpartition('\t')[2]}"] for p in parts.tolist()]
+                    prefix = np.array(parts, np.int64)[code]
+                tries[size - 1].add(prefix << 32 | number[starts + size - 1])
             yield from rows()
             if len(numbers) > _MOST_NAMES:
                 yield from rows(0)
@@ -212,9 +224,12 @@ def frequent_phrases(docs: DataFrame, group: str, longest: int = 3, least: int =
     """
     ship_package(docs.sparkSession)
     texts = docs.select("text", group)
-    hashes = texts.mapInArrow(_hash_counts(burst, most), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    hashes = stored(hashes.where(F.col("n") >= least).select("hash"), "phrase-hashes")
-    known = docs.sparkSession.sparkContext.broadcast(bit_table(hashes))
+    hashes = known = None
+    for size in range(2, max(longest, 2) + 1):
+        level = texts.mapInArrow(_hash_counts(size, known, burst, most), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        level = stored(level.where(F.col("n") >= least).select("hash"), "phrase-hashes")
+        hashes = level if hashes is None else hashes.union(level)
+        known = docs.sparkSession.sparkContext.broadcast(bit_table(hashes))
     runs = texts.mapInArrow(_counted(longest, known, burst, most), "name string, n long")
     phrase = F.substring_index("name", "\t", -1)
     runs = runs.select(F.expr("substring_index(name, '\t', size(split(name, '\t')) - 1)").alias(group), phrase.alias("phrase"), F.substring_index(phrase, " ", 2).alias("prefix"), "n")
