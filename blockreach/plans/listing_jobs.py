@@ -14,6 +14,8 @@ from blockreach.functions.urls import public_url
 from blockreach.operators import listings as L
 from blockreach.operators import ranking
 from blockreach.operators import spatial as S
+from blockreach.operators.medians import group_medians
+from blockreach.operators.nearest_places import nearest_shapes
 from blockreach.plans import proximity
 from blockreach.plans.landing_jobs import amenities, blocks
 
@@ -132,6 +134,15 @@ def listing_amenity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_nearby_places(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` nearest stops and the ``k`` nearest parks of each current listing, however far, for its detail page."""
+    places = session.written(amenities(spark, tables_dir), "amenities")
+    points = S.shape_columns(listing_points(current(spark, tables_dir)), "l_", ["listing_id"])
+    near = nearest_shapes(points, proximity.amenity_shapes(places), k, "listing_id")
+    named = near.join(places.select("layer", "objectid", "nombre"), ["layer", "objectid"])
+    return named.select("listing_id", "layer", "rank", F.col("objectid").alias("feature_objectid"), "nombre", "distance")
+
+
 def listing_blocks(block_rows: DataFrame, cur: DataFrame) -> DataFrame:
     """(listing_id, block_objectid, mancodigo) for every block holding a listing."""
     pts = S.shape_columns(listing_points(cur), "r_", ["listing_id"])
@@ -163,6 +174,25 @@ def listing_block_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _block_scores(spark, tables_dir, current(spark, tables_dir))
 
 
+def _active() -> F.Column:
+    return F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "active"
+
+
+def listing_price_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median asking price per square metre of active listings for each pair of stop and park scores of their blocks.
+
+    A listing in several blocks counts once in each different pair.
+    """
+    cur = current(spark, tables_dir)
+    area = F.col("area_m2")
+    priced = cur.where(_active() & F.col("price_cop").isNotNull() & (area > 0) & (area < float("inf")))
+    priced = priced.select("listing_id", (F.col("price_cop") / area).alias("price_m2"))
+    scores = ["sitp_score", "parques_score"]
+    placed = _block_scores(spark, tables_dir, cur).dropna(subset=scores).select("listing_id", *scores).distinct()
+    found = group_medians(placed.join(priced, "listing_id"), scores, "price_m2")
+    return found.select(*scores, F.col("rows").alias("listings"), F.col("median").alias("median_price_m2"))
+
+
 def top_listings_by_block(spark: SparkSession, tables_dir: str, n: int = 20,
                           w_sitp: float = 1.0, w_parques: float = 1.0) -> DataFrame:
     """Active listings ranked by their best block's weighted score."""
@@ -172,7 +202,7 @@ def top_listings_by_block(spark: SparkSession, tables_dir: str, n: int = 20,
     )
     total = ranking.weighted_total({"sitp_score": w_sitp, "parques_score": w_parques})
     best = scored.groupBy("listing_id").agg(F.max(total).alias("total_score"))
-    active = cur.where(F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "active").select("listing_id", "price_cop")
+    active = cur.where(_active()).select("listing_id", "price_cop")
     cand = best.join(active, "listing_id")
     order = [F.col("total_score").desc(), F.col("price_cop").asc_nulls_last(), F.col("listing_id").asc()]
     return ranking.top_n(cand, order, n).select("rank", "listing_id", "total_score", "price_cop")

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from blockreach import config
 from blockreach.session import ensure_checkpoint_dir, written
+from blockreach.functions import geometry as G
 from blockreach.operators import scoring
+from blockreach.operators import spatial as S
+from blockreach.operators.coverage import greedy_sites
 from blockreach.plans import proximity
 from blockreach.plans.landing_jobs import amenities, block_layer, blocks
 
@@ -57,6 +60,28 @@ def underserved_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def next_stop_sites(spark: SparkSession, tables_dir: str, sites: int = 10) -> DataFrame:
+    """Where up to ``sites`` new stops would reach the most block rows that have none within 800 m, one site after another.
+
+    Any block's box centre may become a site.
+    """
+    b = blocks(spark, tables_dir)
+    stops = amenities(spark, tables_dir).where(F.col("layer") == config.STOP_LAYER)
+    served = proximity.pairs(b, stops, RADIUS).select(F.col("block_objectid").alias("objectid")).distinct()
+    unserved = written(b.join(served, "objectid", "left_anti"), "unserved-blocks")
+    x, y = ((F.col(f"{a}min") + F.col(f"{a}max")) / 2 for a in "xy")
+    point = F.struct(F.lit("point").alias("kind"), F.array(F.array(F.struct(x.alias("x"), y.alias("y")))).alias("parts"))
+    centres = b.select("objectid", G.with_srid(point, config.METRIC_SRID))
+    reached = S.within_distance(proximity.block_shapes(unserved), S.shape_columns(centres, "r_", ["objectid"]), RADIUS)
+    chosen = greedy_sites(reached.select(F.col("r_objectid").alias("site"), F.col("l_objectid").alias("target")), sites)
+    left, rows = unserved.count(), []
+    for number, (site, gain) in enumerate(chosen, 1):
+        left -= gain
+        rows.append((number, site, gain, left))
+    plan = spark.createDataFrame(rows, "round int, objectid long, newly_served long, still_unserved long")
+    return plan.join(b.select("objectid", x.alias("x"), y.alias("y")), "objectid").select("round", "objectid", "x", "y", "newly_served", "still_unserved")
+
+
 def compute_indicators_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact counts and 1-5 scores per block code, written as a new snapshot."""
     from blockreach.plans import indicator_jobs
@@ -199,8 +224,6 @@ def approx_pair_count(spark: SparkSession, tables_dir: str, sample_fraction: flo
     ``sample_fraction`` of them. The estimate's error is thus the sampling error
     of a small correction, not of the count.
     """
-    from blockreach.operators import spatial as S
-
     r = RADIUS
     b = blocks(spark, tables_dir)
     a = written(amenities(spark, tables_dir), "amenities")
