@@ -35,7 +35,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, chars
     Turns are ordered by turn, ties by role and text; repeated rows are turns of
     their own; null roles and texts are empty; rows without conv_id form one
     conversation. Tokens are estimated from characters. A turn is never cut: one
-    that exceeds its share of the budget has a window to itself.
+    that exceeds its share of the budget has a window to itself, and only a turn
+    that doesn't fit beside the system turn exceeds the budget.
 
     Returns conv_id, window (from 0), text, loss (start and length of each target
     in characters), new_from (where the turns begin that no earlier window had),
@@ -54,17 +55,22 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, chars
         rows.withColumn("system", F.max(system).over(whole))
         .withColumn("start", F.sum("tokens").over(before) - F.col("tokens"))
         .withColumn("place", F.sum("chars").over(before) - F.col("chars"))
-        # New turns start within one share of the budget and end within two.
-        .withColumn("share", F.greatest(F.lit(1), F.floor((budget - history - F.coalesce("system.tokens", F.lit(0))) / 2)))
+        .withColumn("room", F.greatest(F.lit(1), budget - F.coalesce("system.tokens", F.lit(0))))
+        # New turns start within one share of the room beside the system turn and end within two.
+        .withColumn("share", F.greatest(F.lit(1), F.floor((F.col("room") - F.least(F.lit(history), F.floor(F.col("room") / 4))) / 2)))
     )
     large = (F.col("tokens") > F.col("share")).cast("long")
     rows = rows.withColumn("span", F.struct(F.floor(F.col("start") / F.col("share")), F.sum(large).over(before), F.sum(large).over(before) - large))
     by_start = Window.partitionBy("conv_id").orderBy("start")
     rows = rows.withColumn("opens", F.coalesce(F.lag("span").over(by_start) != F.col("span"), F.lit(True)))
-    earlier = F.collect_list(F.when((F.col("at") > 1) | F.col("system").isNull(), F.col("shown"))).over(by_start.rangeBetween(-history, -1))
+    earlier = F.collect_list(F.when((F.col("at") > 1) | F.col("system").isNull(), F.struct("start", "shown"))).over(by_start.rangeBetween(-history, -1))
     rows = rows.withColumn("window", F.sum(F.col("opens").cast("long")).over(by_start) - 1).withColumn("earlier", earlier)
 
-    opening = F.when(F.col("opens") & (F.col("at") > 1), F.concat(F.coalesce("system.shown", F.lit("")), F.array_join("earlier", "")))
+    # History goes, the oldest first, where the new turns leave it no room.
+    new = F.sum("tokens").over(Window.partitionBy("conv_id", "window"))
+    fitting = F.transform(F.filter("earlier", lambda t: t["start"] >= F.col("start") + F.col("new") - F.col("room")), lambda t: t["shown"])
+    rows = rows.withColumn("new", new)
+    opening = F.when(F.col("opens") & (F.col("at") > 1), F.concat(F.coalesce("system.shown", F.lit("")), F.array_join(fitting, "")))
     target = F.when(F.col("role") == TARGET, F.struct((F.col("place") + len(START) + F.length("label") + 1).alias("start"), F.col("body_chars").alias("length")))
     windows = rows.groupBy("conv_id", "window").agg(
         F.coalesce(F.max(opening), F.lit("")).alias("opening"),

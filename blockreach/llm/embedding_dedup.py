@@ -57,9 +57,9 @@ def _tile(threshold: float):
         unit = matrix(table.column("embedding"))
         unit /= np.abs(unit).max(axis=1)[:, None]
         unit /= np.linalg.norm(unit, axis=1)[:, None]
-        # One block means a block with itself: each pair once. Two: only pairs across.
-        split = int(np.searchsorted(blocks, blocks[-1]))
-        same = split == 0
+        # A block with itself: each pair once. Two blocks: only pairs across.
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        same, split = low == high, 0 if low == high else int(np.searchsorted(blocks, high))
         parts = [slice(k, min(k + _PART, end)) for start, end in ((0, split), (split, len(ids))) for k in range(start, end, _PART)]
         short = {p.start: quantised(unit[p]) for p in parts}
         counts, group, links = np.zeros(len(ids), np.int64), list(range(len(ids))), []

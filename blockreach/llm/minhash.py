@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blockreach.llm.tables import components, joining_links, pieces, stored
 from blockreach.llm.word_sets import mixed, shingle_sets
@@ -144,18 +145,8 @@ def _verified(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, bands: int = 32, rows: int = 5, tile: int = 512) -> DataFrame:
-    """Groups of texts whose word-shingle sets overlap by ``percent`` or more, directly or through others.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
-    one row for each row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id of the group), kept (doc_id is component_id). Texts that are
-    null or without words have an empty set and stand alone. Rows that repeat a
-    doc_id each count; a null doc_id is ignored where others of its group have one.
-
-    With 32 bands of 5 coordinates two texts that overlap by exactly 75% meet in
-    a bucket with probability 0.9998, closer ones all but surely.
-    """
+def _clustered(docs: DataFrame, width: int = 5, percent: int = 75, bands: int = 32, rows: int = 5, tile: int = 512) -> DataFrame:
+    """(doc_id, n_shingles, node, component) of each row: the fingerprint of its shingle set and the least one of its group, null without words."""
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", "text")
@@ -180,7 +171,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, bands: i
     links = tiles.join(sets, "node").groupBy("tile").applyInPandas(_verified(percent), "a long, b long")
 
     groups = components(links, "minhash-links")
-    found = sketch.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sketch.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+    """Groups of texts whose sets of ``width`` (5) words overlap by ``percent`` (75) or more, directly or through others.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
+    one row for each row of ``docs``: doc_id, n_shingles, component_id (the
+    smallest doc_id of the group), kept (doc_id is component_id). Texts that are
+    null or without words have an empty set and stand alone. Rows that repeat a
+    doc_id each count; a null doc_id is ignored where others of its group have one.
+
+    With 32 bands of 5 coordinates two texts that overlap by exactly 75% meet in
+    a bucket with probability 0.9998, closer ones all but surely.
+    """
+    found = _clustered(docs, **settings)
     least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -192,17 +198,37 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
-def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+def _with_node(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            sets = shingle_sets(batch.column(batch.schema.get_field_index("text")), width)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.int64())], [*batch.schema.names, "_node"])
+
+    return run
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, **settings) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
 
-    Takes the settings of ``near_duplicates``. Of rows that repeat both doc_id and
-    text one stays.
+    Takes the settings of ``near_duplicates``. Rows that repeat a doc_id, or have
+    none, are told apart by their texts: each text stays unless its own group has
+    another row. Texts without words stay, but once for each doc_id.
     """
-    groups = near_duplicates(docs, **settings)
-    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct(), "near-duplicates")
-    rest = docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
-    repeated = stored(docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1").select("repeated_id"), "repeated-documents")
+    found = _clustered(docs, width=width, **settings)
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")
+    grouped = found.where("component is not null")
+    stays = grouped.groupBy("component").agg(F.min(first).alias("stays"))
+    dropped = grouped.join(stays, "component").where(first != F.col("stays")).select(F.col("doc_id").alias("dropped_id"), F.col("node").alias("dropped_node"))
+    dropped = stored(dropped.distinct(), "near-duplicates")
+
+    repeated = docs.groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1 or repeated_id is null")
+    repeated = stored(repeated.select("repeated_id"), "repeated-documents")
+    by_id = F.col("doc_id") == F.col("dropped_id")
     if repeated.isEmpty():
-        return rest
+        return docs.join(dropped, by_id, "left_anti")
     again = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
-    return rest.join(repeated, again, "left_anti").unionByName(rest.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    single = docs.join(repeated, again, "left_anti").join(dropped, by_id, "left_anti")
+    several = docs.join(repeated, again, "left_semi")
+    several = several.mapInArrow(_with_node(width), T.StructType([*several.schema, T.StructField("_node", T.LongType())]))
+    several = several.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("_node") == F.col("dropped_node")), "left_anti")
+    return single.unionByName(several.dropDuplicates(["doc_id", "_node"]).drop("_node"))

@@ -30,7 +30,8 @@ from blockreach.llm.tables import stored
 from blockreach.llm.vectors import matrix, usable
 from blockreach.session import read_table, ship_package
 
-_LEAF = 64
+_LEAF = 512
+_QUERIES = 4096  # searched at once, which bounds the matrices
 
 
 def chi_square_quantile(p: float, dimensions: int) -> float:
@@ -95,9 +96,9 @@ class Projection:
     def queries(self, x: np.ndarray) -> np.ndarray:
         return x @ self.normal[:-1]
 
-    def distance(self, query: np.ndarray, product: float) -> float:
-        """Squared distance that goes with an inner product."""
-        return max(0.0, float(query @ query) + self.longest**2 - 2 * product)
+    def distances(self, x: np.ndarray, products: np.ndarray) -> np.ndarray:
+        """Squared distances of queries that go with inner products."""
+        return np.maximum(0, (x**2).sum(axis=1) + self.longest**2 - 2 * products)
 
 
 class Cell:
@@ -114,33 +115,57 @@ class Cell:
         self.low = np.minimum.reduceat(self.points, self.starts)
         self.high = np.maximum.reduceat(self.points, self.starts)
 
-    def search(self, own: int, query: np.ndarray, k: int, worst: float, quantile: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and products of the ``k`` best found; ``worst`` is a product that k others are known to reach."""
-        at = self.projection.queries(query[None])[0]
-        gaps = _gaps(at, self.low, self.high)
-        order = np.argsort(gaps)
-        best, products, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 1
-        while done < len(order):
-            limit = np.inf if worst == -np.inf else self.projection.distance(query, worst) * quantile
-            if gaps[order[done]] > limit:
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int, worst: np.ndarray, quantile: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all queries at once, (number of the query, id, product) of the ``k`` best found.
+
+        ``worst`` holds products that k others are known to reach. In each round a
+        query visits the nearest leaf it hasn't seen; queries at one leaf share a
+        matrix product, and the radius of all tightens before the next round.
+        """
+        at, worst = self.projection.queries(queries), worst.copy()
+        gaps = np.stack([_gaps(at, low, high) for low, high in zip(self.low, self.high)], axis=1)
+        order = np.argsort(gaps, axis=1, kind="stable")
+        slack = 1e-9 * self.projection.longest * np.linalg.norm(queries, axis=1)
+        asked, rows, products = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for step in range(len(self.starts)):
+            leaf = order[:, step]
+            limit = np.where(worst == -np.inf, np.inf, self.projection.distances(queries, np.where(worst == -np.inf, 0, worst)) * quantile)
+            active = gaps[np.arange(len(at)), leaf] <= limit
+            if not active.any():
                 break
-            rows = np.concatenate([np.arange(self.starts[leaf], self.ends[leaf]) for leaf in order[done : done + step]])
-            rows = rows[(((self.points[rows] - at) ** 2).sum(axis=1) <= limit) & (self.ids[rows] != own)]
-            done, step = done + step, 2 * step
-            if not len(rows):
-                continue
-            best, products = np.concatenate((best, rows)), np.concatenate((products, (self.x[rows] * query).sum(axis=1)))
-            top = np.lexsort((self.ids[best], -products))[:k]
-            best, products = best[top], products[top]
-            if len(products) == k:
-                worst = max(worst, products[-1])
-        return self.ids[best], products
+            found = [(asked, rows, products)]
+            for one in np.unique(leaf[active]).tolist():
+                q, part = np.flatnonzero(active & (leaf == one)), slice(self.starts[one], self.ends[one])
+                points, x = self.points[part], self.x[part]
+                apart = (at[q] ** 2).sum(axis=1)[:, None] + (points**2).sum(axis=1) - 2 * at[q] @ points.T
+                near = (apart <= limit[q][:, None] * (1 + 1e-9)) & (self.ids[part] != own[q][:, None])
+                score = np.where(near, queries[q] @ x.T, -np.inf)
+                least = worst[q]
+                if len(x) > k:
+                    least = np.maximum(least, np.partition(score, -k, axis=1)[:, -k])
+                i, j = np.nonzero(near & (score >= (least - slack[q])[:, None]))
+                found.append((q[i], j + part.start, (x[j] * queries[q[i]]).sum(axis=1)))
+            asked, rows, products = (np.concatenate(column) for column in zip(*found))
+            best = np.lexsort((self.ids[rows], -products, asked))
+            asked, rows, products = asked[best], rows[best], products[best]
+            rank = np.arange(len(asked)) - np.searchsorted(asked, asked)
+            worst[asked[rank == k - 1]] = np.maximum(worst[asked[rank == k - 1]], products[rank == k - 1])
+            asked, rows, products = asked[rank < k], rows[rank < k], products[rank < k]
+        return asked, self.ids[rows], products
 
 
 def _with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*df.schema, T.StructField(name, kind)])
 
 
+def _projected(projection: Projection):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(list(projection.rows(matrix(batch.column(0)))), pa.list_(pa.float64()))], ["point"])
+
+    return run
+
+
 def _dealt(tree: tuple, projection: Projection):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,11 +182,11 @@ def _reached(tree: tuple, projection: Projection, quantile: float):
         low, high = cell_boxes(tree, projection.normal.shape[1])
         for batch in batches:
             x = matrix(batch.column(1))
-            at, cells = projection.queries(x), []
-            for point, query, worst in zip(at, x, batch.column(2).to_pylist()):
-                gaps = _gaps(point, low, high)
-                radius = 0 if worst is None else np.inf if worst == -np.inf else projection.distance(query, worst) * quantile
-                cells.append(np.flatnonzero(gaps <= radius)[: None if worst is not None else 1])
+            known = [w if w is not None and w > -np.inf else 0 for w in batch.column(2).to_pylist()]
+            reach, cells = projection.distances(x, np.array(known)) * quantile, []
+            for point, worst, radius in zip(projection.queries(x), batch.column(2).to_pylist(), reach):
+                radius = 0 if worst is None else np.inf if worst == -np.inf else radius
+                cells.append(np.flatnonzero(_gaps(point, low, high) <= radius)[: None if worst is not None else 1])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int64()))], ["vec_id", "embedding", "worst", "cells"])
 
     return run
@@ -169,16 +194,17 @@ def _reached(tree: tuple, projection: Projection, quantile: float):
 
 def _searched(projection: Projection, k: int, quantile: float):
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        out = [[], [], []]
+        found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if rows.num_rows and queries.num_rows:
             cell = Cell(rows.column("vec_id").to_numpy(), matrix(rows.column("embedding")), projection)
-            worst = [-np.inf if w is None else w for w in queries.column("worst").to_pylist()]
-            for own, query, w in zip(queries.column("vec_id").to_pylist(), matrix(queries.column("embedding")), worst):
-                ids, products = cell.search(own, query, k, w, quantile)
-                for column, values in zip(out, (np.full(len(ids), own), ids, products)):
-                    column.append(values)
-        kinds = (pa.int64(), pa.int64(), pa.float64())
-        return pa.table({n: pa.array(np.concatenate(v) if v else [], t) for n, v, t in zip(("query_id", "vec_id", "score"), out, kinds)})
+            own, worst = queries.column("vec_id").to_numpy(), queries.column("worst").fill_null(-np.inf).to_numpy()
+            x, parts = matrix(queries.column("embedding")), []
+            for start in range(0, len(own), _QUERIES):
+                part = slice(start, start + _QUERIES)
+                asked, ids, products = cell.search(own[part], x[part], k, worst[part], quantile)
+                parts.append((own[part][asked], ids, products))
+            found = [np.concatenate(column) for column in zip(*parts)]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     return run
 
@@ -208,7 +234,8 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], empty)
     projection, quantile = Projection(width, longest, dimensions, seed), chi_square_quantile(confidence, dimensions)
     share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < F.lit(int(min(1, sample_rows / n) * 1_000_000) + 1)
-    tree = split_tree(projection.rows(matrix(rows.where(share).select("embedding").toArrow().column(0))), max(0, math.ceil(math.log2(n / cell_rows))))
+    sample = rows.where(share).select("embedding").mapInArrow(_projected(projection), "point array<double>").toArrow()
+    tree = split_tree(matrix(sample.column(0)), max(0, math.ceil(math.log2(n / cell_rows))))
 
     dealt = rows.mapInArrow(_dealt(tree, projection), _with(rows, "cell", T.LongType()))
     parts = stored(dealt.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (4 * cell_rows)).alias("parts")), "neighbour-cells")

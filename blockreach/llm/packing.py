@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockreach.llm.tables import pieces
 from blockreach.llm.tokens import WordTokenizer, vocabulary
@@ -117,9 +118,9 @@ class Packer:
 _PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
-def _packed(spec: str, end_id: int, capacity: tuple[int, int, int], with_ids: bool):
+def _packed(spec: str, end_id: int, capacity: tuple[int, int, int], with_ids: bool, plain_controls: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(spec.value).encode
+        encode = WordTokenizer(spec.value, plain_controls=plain_controls).encode
         packer, base = Packer(capacity, cut=True), TaskContext.get().partitionId() << 40
 
         def rows(placed: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +141,10 @@ def _packed(spec: str, end_id: int, capacity: tuple[int, int, int], with_ids: bo
         for batch in pieces(batches, "text"):
             placed = []
             all_ids, bounds = encode(batch.column(1))
-            for doc, start, end in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+            losses = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * batch.num_rows
+            for doc, loss, start, end in zip(batch.column(0).to_pylist(), losses, bounds[:-1].tolist(), bounds[1:].tolist()):
                 ids = np.append(all_ids[start:end], np.uint32(end_id))
-                placed += packer.add((doc, ids), len(ids), len(ids))
+                placed += packer.add((doc, ids), len(ids), len(ids) if loss is None else min(max(loss, 0), len(ids)))
             yield from rows(placed)
         yield from rows(packer.place())
 
@@ -157,12 +159,18 @@ def packed_documents(
     tokens: int = SEQUENCE_TOKENS,
     segments: int = SEQUENCE_SEGMENTS,
     with_ids: bool = True,
+    loss_column: str | None = None,
+    loss_tokens: int | None = None,
+    plain_controls: bool = False,
 ) -> DataFrame:
     """Documents as pieces of training sequences of at most ``tokens`` tokens and ``segments`` pieces.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Each
     document is its token ids and then ``end_id``; a null or empty text is that
-    one id. All its tokens bear loss. Returns one row per piece: doc_id, start
+    one id. All its tokens bear loss, unless ``loss_column`` says how many do (null:
+    all); a sequence holds at most ``loss_tokens`` of them, those of a document
+    that is cut being spread evenly over it. ``plain_controls`` reads control
+    strings in texts as ordinary text. Returns one row per piece: doc_id, start
     and length within the document's ids, ids_crc32 (of the piece's ids as
     little-endian unsigned 32-bit numbers), doc_tokens, sequence_id, offset in
     the sequence, and the ids (null unless ``with_ids``). Rows that repeat a
@@ -170,7 +178,9 @@ def packed_documents(
     """
     ship_package(docs.sparkSession)
     spec = docs.sparkSession.sparkContext.broadcast(vocabulary(vocabulary_file, tokenizer_dir))
-    return docs.select("doc_id", "text").mapInArrow(_packed(spec, end_id, (tokens, segments, tokens), with_ids), _PACKED)
+    loss = [F.col(loss_column).cast("long").alias("loss")] if loss_column else []
+    capacity = (tokens, segments, loss_tokens or tokens)
+    return docs.select("doc_id", "text", *loss).mapInArrow(_packed(spec, end_id, capacity, with_ids, plain_controls), _PACKED)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,20 +17,22 @@ _PLAIN = re.compile(r"([^\W\d_]+)([.,!?;:%$#&*|]+)")
 
 
 class WordTokenizer:
-    """Ids of a public word-based BPE vocabulary (a ``tokenizers`` JSON file), without special tokens.
+    """Ids of a public word-based BPE vocabulary (a ``tokenizers`` JSON file), none added around a text.
 
     Such a vocabulary never joins text across white space, so a text's ids are
     those of its space-separated chunks end to end. Chunks repeat a lot; each is
     tokenized when first seen. The store is emptied when it holds ``most``
-    chunks, which bounds a task's memory.
+    chunks, which bounds a task's memory. Control strings such as ``<|endoftext|>``
+    in a text get their own ids, as the library does by default, or with
+    ``plain_controls`` those of ordinary text.
     """
 
-    def __init__(self, spec: str, most: int = 400_000) -> None:
+    def __init__(self, spec: str, most: int = 400_000, plain_controls: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._whole = Tokenizer.from_str(spec)
-        self._whole.encode_special_tokens = True
+        self._whole.encode_special_tokens = plain_controls
         # Letters and plain punctuation, the bulk, skip the general text pipeline.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]

@@ -25,6 +25,8 @@ from blockreach.session import read_table, ship_package
 _LEAST, _MOST = 4, 12  # letters of a stem
 _OUTSIDE = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 _OPENING, _CLOSING = "\"“„«‘‹", "\"”“»’›"
+_QUOTE = re.compile(f"[{_OPENING}{_CLOSING}]")
+_AROUND_QUOTES = ".,;:!?()[]*"
 EXACT, MISSPELLED = 1, 2
 
 
@@ -100,11 +102,17 @@ class Lexicon:
         return {**self.__dict__, "_known": {}}
 
 
-def _quoted(words: list[str], at: int, window: int) -> bool:
-    """True if quotation marks open before the word and close after it, within the window and with none between."""
-    before = [w for w in words[max(0, at - window) : at + 1] if w[:1] and w[0] in _OPENING or w[-1:] and w[-1] in _CLOSING]
-    after = [w for w in words[at : at + window + 1] if w[:1] and w[0] in _OPENING or w[-1:] and w[-1] in _CLOSING]
-    return bool(before and after) and before[-1][0] in _OPENING and after[0][-1] in _CLOSING
+def quoted_words(words: list[str], window: int) -> np.ndarray:
+    """True for words between quotation marks, read from left to right, that open and close within ``window`` words of them."""
+    quoted, opened = np.zeros(len(words), bool), None
+    for at, word in enumerate(words):
+        bare = word.strip(_AROUND_QUOTES)
+        if opened is None and bare[:1] and bare[0] in _OPENING:
+            opened, bare = at, bare[1:]
+        if opened is not None and bare[-1:] and bare[-1] in _CLOSING:
+            quoted[max(opened, at - window) : min(at, opened + window) + 1] = True
+            opened = None
+    return quoted
 
 
 def features(texts: pa.Array, lexicon: Lexicon, window: int = 12) -> np.ndarray:
@@ -112,12 +120,16 @@ def features(texts: pa.Array, lexicon: Lexicon, window: int = 12) -> np.ndarray:
     words, places, starts = row_words(texts)
     chunks = words.to_numpy(zero_copy_only=False)
     kinds = np.fromiter(map(lexicon.kind, chunks), np.int8, len(chunks))[places]
+    marked = np.fromiter(map(bool, map(_QUOTE.search, chunks)), bool, len(chunks))
     out = np.zeros((len(texts), 4))
     hits = np.flatnonzero(kinds)
-    for at, row in zip(hits.tolist(), (np.searchsorted(starts, hits, "right") - 1).tolist()):
-        low, high = max(starts[row], at - window), min(starts[row + 1], at + window + 1)
-        around = chunks[places[low:high]].tolist()
-        out[row, 2 if _quoted(around, at - low, window) else kinds[at] - 1] += 1
+    rows = np.searchsorted(starts, hits, "right") - 1
+    for row in np.unique(rows).tolist():
+        own = hits[rows == row]
+        quoted = np.zeros(len(own), bool)
+        if marked[places[starts[row] : starts[row + 1]]].any():
+            quoted = quoted_words(chunks[places[starts[row] : starts[row + 1]]].tolist(), window)[own - starts[row]]
+        np.add.at(out, (row, np.where(quoted, 2, kinds[own] - 1)), 1)
     out[:, 3] = out[:, 0] / np.maximum(1, np.diff(starts)) * 100
     return np.log1p(out)
 

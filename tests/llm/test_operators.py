@@ -114,7 +114,6 @@ def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(packing.vocabulary(packing.VOCABULARY))
-    whole.encode_special_tokens = True
     rng = random.Random(7)
     rows = [(i, prose(rng, rng.randrange(1, 900)) + " It's <|endoftext|> ΑΣ 12,5.") for i in range(80)] + ODD
     found = packing.packed_documents(frame(spark, rows), tokens=256, segments=8).collect()
@@ -137,6 +136,20 @@ def test_packing_keeps_every_token(spark):
     assert padding < 0.02 * total
 
 
+def test_packing_limits_loss_tokens(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rng = random.Random(14)
+    rows = [(i, prose(rng, rng.randrange(5, 60)), rng.choice([None, 0, 5, 20, 10_000])) for i in range(200)]
+    found = packing.packed_documents(frame(spark, rows, "doc_id long, text string, answer int").coalesce(1), tokens=512, loss_column="answer", loss_tokens=100).collect()
+    answers, loss, total = {i: a for i, _, a in rows}, defaultdict(float), defaultdict(int)
+    for r in found:
+        share = 1 if answers[r["doc_id"]] is None else min(answers[r["doc_id"]], r["doc_tokens"]) / r["doc_tokens"]
+        loss[r["sequence_id"]] += share * r["length"]
+        total[r["doc_id"]] += r["length"]
+    assert max(loss.values()) <= 100 + 1e-6 and all(total[r["doc_id"]] == r["doc_tokens"] for r in found)
+
+
 def test_packer_respects_every_limit_without_cutting():
     rng = random.Random(8)
     packer = packing.Packer((100, 5, 40), cut=False)
@@ -249,6 +262,15 @@ def test_chat_windows_read_back(spark):
     assert shown and all(w["text"].startswith("<|im_start|>system\n") for w in shown)
 
 
+def test_chat_windows_keep_to_the_budget(spark):
+    # Made-up turns: a long answer after a long question, and short turns after a long system turn.
+    long = [(1, 0, "user", "q" * 1860), (1, 1, "assistant", "a" * 6960), (1, 2, "user", "again")]
+    short = [(2, 0, "system", "s" * 5960)] + [(2, 1 + i, ["user", "assistant"][i % 2], "t" * 40) for i in range(20)]
+    windows = chat_format.chat_windows(frame(spark, long + short, "conv_id long, turn long, role string, text string")).collect()
+    assert all(len(w["text"]) <= 2048 * 4 for w in windows)
+    assert sum(w["conv_id"] == 2 for w in windows) <= 4
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(12)
     rows = [(i, rng.choice(["a", "b", "b", "b", "c", None]), prose(rng, rng.randrange(1, 60))) for i in range(600)] + [(901, "a", None), (902, "z", "")]
