@@ -102,15 +102,19 @@ def _member(text: Column, parsed: Column, name: str) -> Column:
     return F.coalesce(parsed[name], F.transform(loose, lambda p: F.transform(p, vertex)))
 
 
-def esri_parse(text: Column) -> tuple[Column, Column]:
-    """(top-level keys, typed members) of Esri JSON text: parse once, use many times.
+def object_keys(text: Column) -> Column:
+    """Top-level keys of a JSON object; null unless the whole text is one.
 
-    The keys are null unless the whole text is one JSON object.  The parser stops
-    at the object's end, so what follows is found by reading the text as the first
-    of two array elements.
+    The parser stops at the object's end, so what follows is found by reading the
+    text as the first of two array elements.
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(alone, F.json_object_keys(text)), F.from_json(text, _ESRI_SCHEMA)
+    return F.when(alone, F.json_object_keys(text))
+
+
+def esri_parse(text: Column) -> tuple[Column, Column]:
+    """(top-level keys, typed members) of Esri JSON text: parse once, use many times."""
+    return object_keys(text), F.from_json(text, _ESRI_SCHEMA)
 
 
 def esri_members(text: Column, parsed: Column) -> Column:

@@ -21,37 +21,35 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 
-_LONG_MAX = float(2**63)
-_INT_MAX = float(2**31)
-
-
 def parse_number(text: Column) -> Column:
     """Double value of numeric text, or null."""
     trimmed = F.regexp_replace(text, _EDGE_BLANKS, "")
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
-def whole_number(value: Column, dtype: str = "bigint") -> Column:
-    """``value`` as an integer type when it is whole and in range, else null."""
-    bound = _LONG_MAX if dtype in ("bigint", "long") else _INT_MAX
-    ok = (
-        value.isNotNull()
-        & (value == F.floor(value))
-        & (value >= F.lit(-bound))
-        & (value < F.lit(bound))
-    )
-    return F.when(ok, value.cast(dtype))
+def parse_whole(text: Column, dtype: str) -> Column:
+    """Numeric text as an integer type when it is a whole number in range, else null.
+
+    Its digits are shifted by the exponent as text, so no digit is rounded away.
+    """
+    number = F.regexp_replace(text, _EDGE_BLANKS, "")
+    part = lambda k: F.regexp_extract(number, r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", k)
+    digits = F.concat(part(2), part(3))
+    shown = F.ltrim(digits, F.lit("0"))
+    shift = F.when(part(4) == "", F.lit(0)).otherwise(part(4).try_cast("int")).cast("long")
+    # How many of the digits from the first non-zero one stand before the decimal point.
+    before = F.length(part(2)) + shift - (F.length(digits) - F.length(shown))
+    whole = before.between(1, 19) & (F.rtrim(F.substr(shown, before.cast("int") + 1), F.lit("0")) == "")
+    value = F.when(shown == "", F.lit("0")).when(whole, F.concat(part(1), F.rpad(shown, F.least(before, F.lit(19)).cast("int"), F.lit("0"))))
+    return F.when(number.rlike(NUMBER_PATTERN), value.try_cast(dtype))
 
 
 def parse_count(text: Column) -> Column:
-    """Whole number in numeric text; plain digits are read exactly, beyond what a double can hold."""
-    trimmed = F.regexp_replace(text, _EDGE_BLANKS, "")
-    plain = trimmed.rlike(r"^[+-]?[0-9]+\z")
-    return F.when(plain, trimmed.try_cast("bigint")).otherwise(whole_number(parse_number(text), "bigint"))
+    return parse_whole(text, "bigint")
 
 
 def parse_score(text: Column) -> Column:
-    return whole_number(parse_number(text), "int")
+    return parse_whole(text, "int")
 
 
 def number_or_zero(col: Column) -> Column:

@@ -18,6 +18,7 @@ from blockreach.operators.medians import group_medians
 from blockreach.operators.nearest_places import nearest_shapes
 from blockreach.plans import proximity
 from blockreach.plans.landing_jobs import amenities, blocks
+from blockreach.sources.views import scan_view
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -78,6 +79,12 @@ def listing_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed(current(spark, tables_dir), 20)
 
 
+def listing_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a client asks of the view of current listings: id, title, price and cover of the first twenty."""
+    current(spark, tables_dir).createOrReplaceTempView("listings_feed")
+    return scan_view(spark, "listings_feed", ["listing_id", "title", "price_cop", "cover_path"], 20, "listing_id")
+
+
 def listing_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail replies for every id seen in the feed or the images."""
     cur = current(spark, tables_dir)

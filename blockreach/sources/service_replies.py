@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockreach.functions.geometry import object_keys
+
 _REPLY = "count long, features array<struct<attributes:string,geometry:string>>"
 
 
 def _failed():
     """A body that is no JSON object, or one with an error member."""
-    keys = F.json_object_keys("body")
+    keys = object_keys(F.col("body"))
     return keys.isNull() | F.array_contains(keys, "error")
 
 

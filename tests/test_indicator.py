@@ -155,3 +155,27 @@ def test_counts_end_where_the_text_ends_and_are_exact(spark):
     texts = ["12", "12\n", "12\u0085", "12\u2028", "9007199254740993", "3.0", "1e2", "3.5", "99999999999999999999", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(parse_count(F.col("t"))).collect()
     assert [r[0] for r in rows] == [12, None, None, None, 9007199254740993, 3, 100, None, None, None]
+
+
+def test_whole_numbers_keep_every_digit(spark):
+    from blockreach.functions.numbers import parse_count, parse_score
+
+    cases = {
+        "9007199254740993.0": 9007199254740993, "9007199254740993": 9007199254740993, "-9223372036854775808": -(2**63), "9223372036854775808": None, "92233720368547758.07e2": 2**63 - 1,
+        "3.00000000000000000000001": None, "0.0": 0, "0e99999999999": 0, "1e-1": None, "120e-1": 12, "000120.50e1": 1205, "1e18": 10**18, "1e19": None, "1e99999999999": None, "+7": 7, " 12\t": 12, "1.": None, "": None, "-0.0": 0,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", parse_count(F.col("t")).alias("n"), parse_score(F.col("t")).alias("s")).collect()
+    assert {r.t: r.n for r in rows} == cases
+    assert {r.t: r.s for r in rows} == {t: n if n is not None and -(2**31) <= n < 2**31 else None for t, n in cases.items()}
+
+
+def test_views_are_read_by_name(spark):
+    from pyspark.errors import AnalysisException
+    from blockreach.sources.views import scan_view
+
+    spark.createDataFrame([(i, f"t{i}", None) for i in range(30, 0, -1)], "id long, title string, cover string").createOrReplaceTempView("shown")
+    assert [tuple(r) for r in scan_view(spark, "shown", ["title", "cover"], 2).collect()] == [("t1", None), ("t2", None)]
+    assert scan_view(spark, "shown").columns == ["id", "title", "cover"] and scan_view(spark, "shown").count() == 20
+    for view, columns in (("missing", ["*"]), ("shown", ["missing"])):
+        with pytest.raises(AnalysisException):
+            scan_view(spark, view, columns)

@@ -44,6 +44,13 @@ def test_runs_are_recorded_with_count_and_last_error(replies):
     assert runs[2].reported_count == 2 and "504" in runs[2].error_body
 
 
+def test_a_page_followed_by_other_text_is_a_failure(replies):
+    # A made-up broken reply.
+    broken = replies.where("reply_id = 0 or reply_id = 1").selectExpr("* except (body)", "if(count_only, body, concat(body, ' x')) as body")
+    assert service_replies.download_runs(broken).first().error_body.endswith(" x")
+    assert service_replies.delivered_features(broken).count() == 0
+
+
 def test_replies_become_a_layer(spark, replies, tmp_path):
     replies.write.parquet(str(tmp_path / "service_replies.parquet"))
     landed = service_jobs.live_feature_service_scan(spark, str(tmp_path))
