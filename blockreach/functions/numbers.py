@@ -27,12 +27,8 @@ def parse_number(text: Column) -> Column:
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
-def parse_whole(text: Column, dtype: str) -> Column:
-    """Numeric text as an integer type when it is a whole number in range, else null.
-
-    Its digits are shifted by the exponent as text, so no digit is rounded away.
-    """
-    number = F.regexp_replace(text, _EDGE_BLANKS, "")
+def _shifted(number: Column) -> Column:
+    """The whole number that numeric text with a fraction or exponent stands for, as text, or null."""
     part = lambda k: F.regexp_extract(number, r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", k)
     digits = F.concat(part(2), part(3))
     shown = F.ltrim(digits, F.lit("0"))
@@ -40,8 +36,18 @@ def parse_whole(text: Column, dtype: str) -> Column:
     # How many of the digits from the first non-zero one stand before the decimal point.
     before = F.length(part(2)) + shift - (F.length(digits) - F.length(shown))
     whole = before.between(1, 19) & (F.rtrim(F.substr(shown, before.cast("int") + 1), F.lit("0")) == "")
-    value = F.when(shown == "", F.lit("0")).when(whole, F.concat(part(1), F.rpad(shown, F.least(before, F.lit(19)).cast("int"), F.lit("0"))))
-    return F.when(number.rlike(NUMBER_PATTERN), value.try_cast(dtype))
+    return F.when(shown == "", F.lit("0")).when(whole, F.concat(part(1), F.rpad(shown, F.least(before, F.lit(19)).cast("int"), F.lit("0"))))
+
+
+def parse_whole(text: Column, dtype: str) -> Column:
+    """Numeric text as an integer type when it is a whole number in range, else null.
+
+    Digits are shifted by the exponent as text, so none is rounded away. That
+    seldom-used part runs in a lambda, which keeps it out of generated code.
+    """
+    number = F.regexp_replace(text, _EDGE_BLANKS, "")
+    other = F.when(number.rlike(NUMBER_PATTERN), F.get(F.transform(F.array(number), _shifted), F.lit(0)))
+    return F.when(number.rlike(r"^[+-]?[0-9]+\z"), number).otherwise(other).try_cast(dtype)
 
 
 def parse_count(text: Column) -> Column:
