@@ -8,11 +8,13 @@ of the feed, or merging it twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockreach import config
 from blockreach.functions.urls import public_url
+from blockreach.operators.medians import group_medians
+from blockreach.session import written
 
 LISTING_COLUMNS = (
     "listing_id", "updated_at", "ingested_at", "status", "title", "description",
@@ -58,6 +60,35 @@ def history(changes: DataFrame) -> DataFrame:
     )
 
 
+def plain_status(status: str = "status") -> Column:
+    return F.lower(F.regexp_replace(status, r"^\s+|\s+$", ""))
+
+
+def _month(moment: str) -> Column:
+    """First day of a timestamp's month in UTC, whatever the session's time zone."""
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int")), "month")
+
+
+def market_by_month(versions: DataFrame) -> DataFrame:
+    """Listings on offer at each month's end with their median price, and what was published, sold or reduced in the month.
+
+    ``versions`` comes from :func:`history`. Months in which no version begins are left out.
+    """
+    before = F.lag("state").over(Window.partitionBy("listing_id").orderBy("version"))
+    rows = versions.withColumn("state", F.coalesce(plain_status(), F.lit(""))).withColumns({"was": F.coalesce(before, F.lit("")), "month": _month("valid_from")})
+    rows = written(rows.select("month", "valid_to", "state", "was", "price_cop", "price_change"), "listing-versions")
+    became = lambda state: F.count_if((F.col("state") == state) & (F.col("was") != state))
+    months = written(rows.groupBy("month").agg(became("active").alias("published"), became("sold").alias("sold"), F.count_if(F.col("price_change") < 0).alias("price_cuts")), "listing-months")
+    # A version is in force at the ends of all months from its own to the one before the next version's.
+    last = F.coalesce(F.add_months(_month("valid_to"), -1), F.lit(months.agg(F.max("month")).first()[0]).cast("date"))
+    offered = rows.where((F.col("state") == "active") & (last >= F.col("month"))).select(F.explode(F.sequence("month", last, F.expr("interval 1 month"))).alias("month"), "price_cop")
+    offered = offered.join(F.broadcast(months.select("month")), "month", "left_semi")
+    active = offered.groupBy("month").agg(F.count(F.lit(1)).alias("active"))
+    medians = group_medians(offered, ["month"], "price_cop").select("month", F.col("median").alias("median_price"))
+    return months.join(active, "month", "left").join(medians, "month", "left").select(
+        "month", F.coalesce("active", F.lit(0)).cast("long").alias("active"), "median_price", "published", "sold", "price_cuts")
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Changes that arrived after a newer change of the same listing had arrived.
 

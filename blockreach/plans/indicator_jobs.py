@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockreach import config, session
 from blockreach.functions.numbers import number_or_zero, parse_count, parse_score
-from blockreach.operators import ranking, scoring
+from blockreach.operators import paging, ranking, scoring
 from blockreach.sources import indicator_csv
 
 NUMERIC = ("sitp_count", "sitp_score", "parques_count", "parques_score")
@@ -165,6 +165,23 @@ def browse_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return browse(table, limit=200, offset=400, min_sitp=50, min_parques=3)
 
 
+def publish_block_pages(spark: SparkSession, tables_dir: str, limit: int = config.BROWSE_LIMIT_DEFAULT,
+                        folder_pages: int = 1000) -> DataFrame:
+    """The indicator table as finished replies of the web service, one for each page.
+
+    A folder holds ``folder_pages`` pages, so a server that looks up an offset opens one of them.
+    """
+    run_dir = session.new_run_dir(spark, "block_pages")
+    table = indicator_csv.indicator_text(snapshot(spark, tables_dir))
+    stored = paging.write_sorted(table, os.path.join(run_dir, "sorted"))
+    reply = F.struct(F.lit(paging.total_rows(spark, stored)).alias("total"), F.lit(limit).alias("limit"), "offset", "data")
+    pages = paging.all_pages(spark, stored, limit).select("offset", "rows", F.to_json(reply, {"ignoreNullFields": "false"}).alias("document"))
+    path = os.path.join(run_dir, "pages")
+    folder = F.floor(F.col("offset") / (limit * folder_pages)).alias("folder")
+    pages.select("*", folder).repartition("folder").write.partitionBy("folder").parquet(path)
+    return spark.read.schema(pages.schema).parquet(path)
+
+
 def filtered_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = indicator_csv.indicator_text(snapshot(spark, tables_dir))
     typed = indicator_csv.typed(table)
@@ -237,15 +254,17 @@ def weighted_scores_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("mancodigo", "sitp_score", "parques_score", total.alias("total_score"))
 
 
+def agreed(c: str) -> Column:
+    """The value of column ``c`` that all rows of a group have, else null."""
+    return F.when((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.min(c)).alias(c)
+
+
 def access_equity(indicators: DataFrame, previous: DataFrame) -> DataFrame:
     """Access to stops and parks by stratum and neighbourhood, and for the whole city.
 
     A code whose rows in ``previous`` disagree on a value has none. Strata other
     than 1 to 6 count as missing; missing values form a group with a null name.
     """
-    def agreed(c):
-        return F.when((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.min(c)).alias(c)
-
     places = previous.groupBy("mancodigo").agg(agreed("estrato"), agreed("barrio"))
     stratum = F.when(F.col("estrato").isin(*"123456"), F.col("estrato"))
     groups = [("city", F.lit(None).cast("string")), ("estrato", stratum), ("barrio", F.col("barrio"))]

@@ -182,7 +182,11 @@ def listing_block_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _active() -> F.Column:
-    return F.lower(F.regexp_replace("status", r"^\s+|\s+$", "")) == "active"
+    return L.plain_status() == "active"
+
+
+def listing_market_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.market_by_month(L.history(changes(spark, tables_dir)))
 
 
 def listing_price_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:

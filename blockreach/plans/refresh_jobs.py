@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blockreach import config, session
 from blockreach.functions.geometry import with_srid
 from blockreach.operators import scoring
+from blockreach.operators import spatial as S
 from blockreach.plans import indicator_jobs, proximity
 from blockreach.plans.landing_jobs import amenities, block_layer, blocks
 from blockreach.sources import indicator_csv, layers
@@ -153,3 +154,40 @@ def count_on_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved = layers.read_layer(spark, path)
     indicator_csv.write_csv(saved.select(out.columns), os.path.join(run_dir, "csv"))
     return saved.select("objectid", "mancodigo", "geometry", "sitp_count")
+
+
+def moved_features(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What distinguishes two states of amenity layers: features gone from their place, and features new at theirs."""
+    where = ["layer", "objectid", "geometry"]
+    before, after = before.select(where), after.select(where)
+    return before.join(after, where, "left_anti"), after.join(before, where, "left_anti")
+
+
+def refresh_changed(indicators: DataFrame, block_rows: DataFrame, gone: DataFrame, new: DataFrame,
+                    radius: float = config.RADIUS_M) -> DataFrame:
+    """``indicators`` brought up to date after features went and came; counts come from the blocks in reach of those alone.
+
+    ``indicators`` holds mancodigo, sitp_count and parques_count for ``block_rows``
+    as they are, from true counts. Each pair of a block and a changed feature adds or takes
+    one. Adds ``<layer>_change``; all codes are scored anew, as ranks depend on all of them.
+    """
+    changed = gone.withColumn("by", F.lit(-1)).unionByName(new.withColumn("by", F.lit(1)))
+    coded = block_rows.where(F.col("mancodigo").isNotNull())
+    pairs = S.within_distance(proximity.block_shapes(coded), S.shape_columns(changed, "r_", ["layer", "objectid", "by"]), radius)
+    names = {name: f"{name}_change" for name in config.AMENITY_LAYERS}
+    changes = pairs.groupBy(F.col("l_mancodigo").alias("mancodigo")).agg(
+        *(F.sum(F.when(F.col("r_layer") == name, F.col("r_by")).otherwise(0)).alias(change) for name, change in names.items()))
+    old = indicators.select("mancodigo", *(f"{name}_count" for name in names))
+    rows = old.join(changes, "mancodigo", "left").withColumns({change: F.coalesce(change, F.lit(0)) for change in names.values()})
+    rows = session.written(rows.withColumns({f"{name}_count": F.col(f"{name}_count") + F.col(change) for name, change in names.items()}), "changed-counts")
+    scored = scoring.with_quintile_scores(rows, {f"{name}_count": f"{name}_score" for name in names})
+    return scored.select("mancodigo", *(f"{name}_{what}" for name in names for what in ("count", "score")), *names.values())
+
+
+def refresh_after_changes(indicators: DataFrame, block_rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A new indicator snapshot for the amenity layers ``after``, from the ``indicators`` that held for ``before``."""
+    spark = indicators.sparkSession
+    table = refresh_changed(indicators, block_rows, *moved_features(before, after))
+    path = os.path.join(session.new_run_dir(spark, "refresh_after_changes"), "snapshot")
+    indicator_csv.write_csv(table, path)
+    return indicator_csv.read_csv_text(spark, path).select(*(F.col(c).cast(kind) for c, kind in table.dtypes))

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from blockreach import config, session
 from blockreach.operators import scoring
+from blockreach.operators.overlap import greatest_overlaps
 from blockreach.plans import indicator_jobs, ingest, proximity, refresh_jobs
 from blockreach.plans.landing_jobs import blocks
 from blockreach.sources import feature_pages, indicator_csv, layers, service_replies
 
 
-def live_feature_service_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every feature of each layer from count and page replies.
+def land_replies(replies: DataFrame) -> DataFrame:
+    """Every feature of each layer, from a map service's count and page replies.
 
     Beside the features it writes ``fetch_runs``, one record for each download run,
     and ``run_audit``, which tells runs that delivered fewer features than counted.
     """
-    replies = session.read_table(spark, tables_dir, "service_replies")
+    spark = replies.sparkSession
     run_dir = session.new_run_dir(spark, "service_scan")
     service_replies.download_runs(replies).write.parquet(os.path.join(run_dir, "fetch_runs"))
     runs = spark.read.parquet(os.path.join(run_dir, "fetch_runs"))
@@ -30,6 +31,10 @@ def live_feature_service_scan(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(os.path.join(run_dir, "features")).select(*feature_pages.LANDED_COLUMNS)
 
 
+def live_feature_service_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return land_replies(session.read_table(spark, tables_dir, "service_replies"))
+
+
 def _text_member(name: str) -> Column:
     """A member of ``attributes`` if it is a text."""
     member = F.try_variant_get(F.try_parse_json("attributes"), f"$.{name}", "variant")
@@ -83,3 +88,35 @@ def refresh_any_layers(spark: SparkSession, tables_dir: str, names: tuple[str, .
     path = os.path.join(session.new_run_dir(spark, "refresh_any_layers"), "snapshot")
     indicator_csv.write_csv(table, path)
     return indicator_csv.read_csv_text(spark, path).select(*(F.col(c).cast(kind) for c, kind in table.dtypes))
+
+
+def places_per_block(block_rows: DataFrame, schools: DataFrame, radius: float = config.RADIUS_M) -> DataFrame:
+    """Each block's share of the places (``cupos``) of the schools in reach; a school deals its places equally to all blocks it reaches."""
+    open_schools = schools.where(F.col("cupos") > 0)
+    near = proximity.pairs(block_rows, open_schools, radius).select("block_objectid", F.col("feature_objectid").alias("school"))
+    near = session.written(near, "schools-in-reach")
+    shares = near.groupBy("school").agg(F.count(F.lit(1)).alias("reached")).join(open_schools.select(F.col("objectid").alias("school"), "cupos"), "school")
+    got = near.join(shares.select("school", (F.col("cupos") / F.col("reached")).alias("share")), "school").groupBy(F.col("block_objectid").alias("objectid")).agg(
+        F.count(F.lit(1)).alias("schools"), F.sum("share").alias("places"))
+    return block_rows.select("objectid", "mancodigo").join(got, "objectid", "left").fillna(0, ["schools", "places"])
+
+
+def school_places_per_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """School places within walking distance of each block: few places matter more than few schools."""
+    schools = ingest_service_layers(spark, tables_dir).where(F.col("layer") == "colegios")
+    return places_per_block(blocks(spark, tables_dir), schools)
+
+
+def origins(new_blocks: DataFrame, old_blocks: DataFrame, previous: DataFrame) -> DataFrame:
+    """The old block that each new one overlaps most, with the neighbourhood and stratum on which that block's rows in ``previous`` agree."""
+    found = greatest_overlaps(new_blocks, old_blocks)
+    codes = old_blocks.select(F.col("objectid").alias("origin_objectid"), F.col("mancodigo").alias("origin_mancodigo"))
+    places = previous.groupBy(F.col("mancodigo").alias("origin_mancodigo")).agg(*map(indicator_jobs.agreed, ("barrio", "estrato")))
+    rows = new_blocks.select("objectid", "mancodigo").join(found.join(codes, "origin_objectid"), "objectid", "left").join(places, "origin_mancodigo", "left")
+    return rows.select("objectid", "mancodigo", "origin_objectid", "origin_mancodigo", F.coalesce("overlap_m2", F.lit(0.0)).alias("overlap_m2"), "barrio", "estrato")
+
+
+def new_block_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each newly split-off block was cut from, so that it inherits what is known of that place."""
+    new = ingest_service_layers(spark, tables_dir).where(F.col("layer") == "manzanas_nuevas")
+    return origins(new, blocks(spark, tables_dir), indicator_jobs.snapshot(spark, tables_dir))
