@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,16 +168,15 @@ def _own_entropies(models):
     return run
 
 
-def learned_models(known: DataFrame, most_grams: int = 200_000) -> LanguageModels:
-    """Models of every language named in ``known`` (text, lang), from all its texts.
+def learned_models(known: DataFrame) -> LanguageModels:
+    """Models of every language named in ``known`` (text, lang), from all n-grams of all its texts.
 
-    A language keeps its ``most_grams`` most frequent n-grams, which bounds what
-    is sent to the tasks.
+    A model grows with the number of different letter sequences, which levels off
+    as a corpus grows: few of a language's possible sequences occur in its words.
     """
     known = known.select("text", "lang").where("text is not null and lang is not null")
     counts = known.mapInArrow(_counted, "lang string, left long, right long, n long").groupBy("lang", "left", "right").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "left", "right")
-    rows = counts.withColumn("at", F.row_number().over(order)).where(F.col("at") <= most_grams).drop("at").toArrow()
+    rows = counts.toArrow()
     models = {}
     for lang in sorted(pc.unique(rows.column("lang")).to_pylist()):
         own = rows.filter(pc.equal(rows.column("lang"), lang))

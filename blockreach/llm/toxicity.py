@@ -52,7 +52,8 @@ class Lexicon:
         """EXACT if the word begins with an entry, MISSPELLED if it begins with a term after one edit, else 0.
 
         An edit adds, drops or replaces a letter or swaps two neighbours; the first
-        letter has to be right. States are trie nodes with the edits spent so far.
+        letter has to be right, and a word that only lacks the last one is a word of its
+        own: "lose" is not "loser". States are trie nodes with the edits spent so far.
         """
         node = self.root.get(word[:1])
         if node is None:
@@ -155,7 +156,7 @@ def _close(lexicon: Lexicon):
     return run
 
 
-def learned_lexicon(known: DataFrame, most_stems: int = 5000, least_texts: int = 5) -> Lexicon:
+def learned_lexicon(known: DataFrame, least_texts: int = 5) -> Lexicon:
     """Stems that at least ``least_texts`` toxic texts of ``known`` (text, toxic) hold and under 2% as many others, for equal numbers of each.
 
     A stem is a term if no longer one is nearly as frequent: "idiot", not
@@ -167,7 +168,7 @@ def learned_lexicon(known: DataFrame, most_stems: int = 5000, least_texts: int =
     counts = stored(known.mapInArrow(_stems, "stem string, toxic int").groupBy("stem").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")), "toxicity-stems")
     clean = (F.col("n") - F.col("t")) / (n - toxic)
     good = counts.where((F.col("t") >= max(least_texts, toxic // 200)) & (clean < 0.02 * F.col("t") / toxic))
-    rows = good.orderBy(F.desc("t"), F.length("stem"), "stem").limit(most_stems).collect()
+    rows = good.collect()  # a half per cent of the toxic texts share each, so they are at most some 200 times as many as a text has stems
     texts = {r["stem"]: r["t"] for r in rows}
     whole = set(texts) - {s[:-1] for s, t in texts.items() if t >= 0.9 * texts.get(s[:-1], np.inf)}
     chosen: set[str] = set()
