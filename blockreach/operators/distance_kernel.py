@@ -22,6 +22,8 @@ import pyarrow as pa
 
 # Upper bound on flat elements materialised at once, to cap memory per task.
 _CHUNK_ELEMENTS = 1 << 21
+# Elements of a block of like pairs: its arrays stay in the processor's cache.
+_BLOCK_ELEMENTS = 1 << 14
 
 
 def _struct_list(arr: pa.ListArray, fields):
@@ -156,6 +158,32 @@ def _detailed_d2(a, b, overlap):
     return best
 
 
+def _apart_d2(a_off, a, b_off, b, pairs):
+    """Least squared distances of the boundaries of ``pairs``, which don't cross.
+
+    Pairs with about as many segments are measured as one block of numbers; the last
+    segment fills up the shorter ones, which changes no minimum.
+    """
+    sizes = [np.diff(off)[pairs] for off in (a_off, b_off)]
+    steps = [-(-size // 4) for size in sizes]
+    out = np.empty(len(pairs))
+    order = np.lexsort(steps)
+    changes = np.flatnonzero((np.diff(steps[0][order]) != 0) | (np.diff(steps[1][order]) != 0)) + 1
+    for group in np.split(order, changes):
+        wide, high = (int(4 * step[group[0]]) for step in steps)
+        count = max(1, _BLOCK_ELEMENTS // (wide * high))
+        for start in range(0, len(group), count):
+            some = group[start:start + count]
+            ia, ib = (off[pairs[some]] + np.minimum(np.arange(n)[:, None], size[some] - 1)
+                      for off, n, size in ((a_off, wide, sizes[0]), (b_off, high, sizes[1])))
+            sa, sb = [x[ia][:, None] for x in a], [x[ib][None] for x in b]
+            # Every vertex starts a segment, as in _edge_d2.
+            d2 = np.minimum(_pt_seg_d2_framed(sa[0], sa[1], sb[0], sb[1], *_seg_frame(*sb)),
+                            _pt_seg_d2_framed(sb[0], sb[1], sa[0], sa[1], *_seg_frame(*sa)))
+            out[some] = d2.min(axis=(0, 1))
+    return out
+
+
 def _edge_d2(a_off, a, b_off, b, active, overlap):
     n = len(a_off) - 1
     nb_all = np.diff(b_off)
@@ -171,6 +199,10 @@ def _edge_d2(a_off, a, b_off, b, active, overlap):
     for i in np.flatnonzero(na * nb > _CHUNK_ELEMENTS):
         out[i] = _detailed_d2([x[a_off[i]:a_off[i + 1]] for x in a], [x[b_off[i]:b_off[i + 1]] for x in b], overlap[i])
         na[i] = 0
+    apart = np.flatnonzero((na * nb > 0) & ~overlap)
+    if len(apart):
+        out[apart] = _apart_d2(a_off, a, b_off, b, apart)
+        na[apart] = 0
     fa = _seg_frame(*a)
     fb = _seg_frame(*b)
     for lo, hi in _chunks(na * nb):

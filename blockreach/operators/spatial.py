@@ -30,11 +30,15 @@ runtime size is below the broadcast threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blockreach.functions import geometry as G
-from blockreach.session import written
+from blockreach.operators import cell_pairs, distance_kernel
+from blockreach.session import ship_package, written
 
 _SPAN = 4  # cells, about, that a shape may cover along each axis
 _COARSER = 8  # how many times wider cells get from one level to the next
@@ -99,41 +103,55 @@ def _with_meetings(side: DataFrame, left: bool, own: list[int], others: list[int
     return side.select("*", F.explode(every).alias("meeting")).select("*", "meeting.*").drop("meeting")
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, radius: float, cell: float | None = None,
-                    crowd: int = 20_000) -> DataFrame:
-    """Pairs of ``l_``/``r_`` shape rows whose boxes lie within ``radius``.
+def _by_cell(left: DataFrame, right: DataFrame, r: float, c: float, crowd: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with one row for each cell in which a shape may meet others, and the columns that name the cell.
 
-    Both inputs come from :func:`shape_columns` with prefixes ``l_`` and
-    ``r_``.  Each pair appears exactly once.  The right side is written first, and
-    the sizes of both are read; a cell with more than ``crowd`` right shapes is
-    split.
+    The right side is written first, and the sizes of both are read; a cell with more
+    than ``crowd`` shapes of a side is split.
     """
-    r = float(radius)
-    c = float(cell) if cell else max(r, 200.0)
     salt = {p: F.xxhash64(*[x for x in side.columns if x[2:] not in SHAPE_SUFFIXES]) for p, side in (("l_", left), ("r_", right))}
     left, right = _with_level(left, "l_", 0.0, c), written(_with_level(right, "r_", r, c), "shapes")
 
-    held = _with_cells(right.withColumn("level", F.col("own_level")), "r_", r, c).groupBy("level", "cx", "cy").agg(F.count(F.lit(1)).alias("n"))
-    sizes = held.groupBy("level").agg(F.max("n").alias("most")).withColumn("is_left", F.lit(False)).unionByName(
-        left.groupBy(F.col("own_level").alias("level")).agg(F.lit(0).cast("long").alias("most")).withColumn("is_left", F.lit(True))).collect()
-    own, others = ([x["level"] for x in sizes if x["is_left"] == is_left] or [0] for is_left in (True, False))
-
     keys = ["level", "cx", "cy"]
+    boxes = [side.select("own_level", F.col("own_level").alias("level"), *(f"{p}{a}{end}" for a in "xy" for end in ("min", "max"))) for p, side in (("l_", left), ("r_", right))]
+    held = _with_cells(boxes[0], "l_", 0.0, c).select(*keys, F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        _with_cells(boxes[1], "r_", r, c).select(*keys, F.lit(0).alias("l"), F.lit(1).alias("r")))
+    held = written(held.groupBy(*keys).agg(F.sum("l").alias("l"), F.sum("r").alias("r")), "cell-sizes")
+    sizes = held.groupBy("level").agg(F.max("l").alias("l"), F.max("r").alias("r")).collect()
+    own, others = ([x["level"] for x in sizes if x[side]] or [0] for side in "lr")
+
     if {*own, *others} == {0}:
         left, right = left.withColumn("level", F.lit(0)), right.withColumn("level", F.lit(0))
     else:
         left = _with_meetings(left, True, own, others, salt["l_"])
         right = _with_meetings(right, False, others, own, salt["r_"])
-        keys += ["guest", "part"]
+        keys = [*keys, "guest", "part"]
     left, right = _with_cells(left, "l_", 0.0, c), _with_cells(right, "r_", r, c)
-    if any(x["most"] > crowd for x in sizes):
-        crowded = written(held.where(F.col("n") > crowd).select("level", "cx", "cy", F.ceil(F.col("n") / crowd).cast("int").alias("shares")), "crowded-cells")
-        shares = F.coalesce("shares", F.lit(1))
-        left = left.join(crowded, ["level", "cx", "cy"], "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
-        right = right.join(crowded, ["level", "cx", "cy"], "left").withColumn("share", F.pmod(salt["r_"], shares).cast("int")).drop("shares")
-        keys.append("share")
-
-    joined = left.drop("own_level").join(right.drop("own_level"), keys)
+    if any(max(x["l"], x["r"]) > crowd for x in sizes):
+        # Each share of one side meets each share of the other once.
+        shares = [F.greatest(F.ceil(F.col(side) / crowd), F.lit(1)).cast("int").alias(f"{side}_shares") for side in "lr"]
+        crowded = written(held.where(F.greatest("l", "r") > crowd).select("level", "cx", "cy", *shares), "crowded-cells")
+        sides = []
+        for side, mine, other in ((left, "l", "r"), (right, "r", "l")):
+            of = {x: F.coalesce(f"{x}_shares", F.lit(1)) for x in "lr"}
+            side = side.join(crowded, ["level", "cx", "cy"], "left").withColumn(f"{mine}_share", F.pmod(salt[f"{mine}_"], of[mine]).cast("int"))
+            sides.append(side.withColumn(f"{other}_share", F.explode(F.sequence(F.lit(0), of[other] - 1))).drop("l_shares", "r_shares"))
+        left, right = sides
+        keys = [*keys, "l_share", "r_share"]
+    return left.drop("own_level"), right.drop("own_level"), keys
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, radius: float, cell: float | None = None,
+                    crowd: int = 20_000) -> DataFrame:
+    """Pairs of ``l_``/``r_`` shape rows whose boxes lie within ``radius``.
+
+    Both inputs come from :func:`shape_columns` with prefixes ``l_`` and
+    ``r_``.  Each pair appears exactly once.
+    """
+    r = float(radius)
+    c = float(cell) if cell else max(r, 200.0)
+    left, right, keys = _by_cell(left, right, r, c, crowd)
+    joined = left.join(right, keys)
     width = _width(F.col("level"), c)
     ref_x = F.floor(F.greatest(F.col("l_xmin"), F.col("r_xmin") - r) / width)
     ref_y = F.floor(F.greatest(F.col("l_ymin"), F.col("r_ymin") - r) / width)
@@ -167,11 +185,6 @@ def refine_pairs(pairs: DataFrame, settled: Column | None = None,
     ``bound``, ``d2`` is exact only where it exceeds ``bound``; below it, an
     upper bound may stand in, which is all a ``d2 <= bound`` test needs.
     """
-    from pyspark.sql import types as T
-
-    from blockreach.operators import distance_kernel
-    from blockreach.session import ship_package
-
     ship_package(pairs.sparkSession)
     shape = {f"{p}{c}" for p in ("l_", "r_") for c in SHAPE_SUFFIXES}
     passthrough = [c for c in pairs.columns if c not in shape]
@@ -189,20 +202,35 @@ def refine_pairs(pairs: DataFrame, settled: Column | None = None,
     return prepared.mapInArrow(lambda it: distance_kernel.refine(it, names, bound), schema)
 
 
+def tested_pairs(left: DataFrame, right: DataFrame, radius: float, test: Callable, schema: T.StructType,
+                 cell: float | None = None, crowd: int = 4_000) -> DataFrame:
+    """What ``test`` makes of the pairs whose boxes lie within ``radius`` (see ``cell_pairs``), as rows of ``schema``.
+
+    Shapes travel once for each cell that they cover, not once for each pair.
+    """
+    spark = left.sparkSession
+    ship_package(spark)
+    r = float(radius)
+    c = float(cell) if cell else max(r, 200.0)
+    left, right, keys = _by_cell(left, right, r, c, crowd)
+    both = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)), allowMissingColumns=True)
+    # Measuring is much work on few bytes, so the number of tasks doesn't follow the bytes.
+    parallel = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cells = both.repartition(parallel, *keys).sortWithinPartitions(*keys, "is_left")
+    return cells.mapInArrow(lambda batches: test(cell_pairs.candidates(batches, keys, r, c)), schema)
+
+
 def within_distance(left: DataFrame, right: DataFrame, radius: float, *,
                     with_distance: bool = False, cell: float | None = None) -> DataFrame:
     """Pairs at planar distance ``<= radius`` (inclusive), shape columns dropped.
 
     With ``with_distance`` every pair carries its exact ``distance``; without
-    it, pairs whose whole left box is in reach are settled in the JVM and only
+    it, pairs whose whole left box is in reach are settled by their boxes and only
     the uncertain band is measured exactly, which is what makes counting
     cheap.
     """
     r = float(radius)
-    pairs = candidate_pairs(left, right, r, cell)
-    settled = None if with_distance else whole_box_in_reach(r)
-    bound = None if with_distance else r * r
-    refined = refine_pairs(pairs, settled, bound).where(F.col("d2") <= F.lit(r * r))
-    if with_distance:
-        refined = refined.withColumn("distance", F.sqrt("d2"))
-    return refined.drop("d2")
+    kept = [side.schema[c] for side in (left, right) for c in side.columns if c[2:] not in SHAPE_SUFFIXES]
+    names = [field.name for field in kept]
+    schema = T.StructType(kept + [T.StructField("distance", T.DoubleType())] * with_distance)
+    return tested_pairs(left, right, r, lambda pairs: cell_pairs.within(pairs, names, r, with_distance), schema, cell)
