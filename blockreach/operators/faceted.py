@@ -16,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from blockreach.operators import cell_pairs
 from blockreach.operators import spatial as S
 from blockreach.operators.distance_kernel import _crosses, _pt_seg_d2
 from blockreach.session import ship_package
 
 _CHORD = math.radians(90 / 16)
+_PAIRS = 10_000  # pairs tested at once
 # A chord spans at most one and a half of these angles, so no fan is less deep than this share of the radius.
 _LEAST_DEPTH = math.cos(0.75 * _CHORD)
 
@@ -97,6 +100,17 @@ def _tested(names: list[str], radius: float):
     return run
 
 
+def _outlined(pairs: Iterator[cell_pairs.Pairs], names: list[str], radius: float) -> Iterator[pa.RecordBatch]:
+    """Pairs with the outline of the left shape, null where its whole box is in reach."""
+    columns = [*names, "r_xmin", "r_ymin", "l_holes"]
+    for rows, left, right in pairs:
+        for start in range(0, len(left), _PAIRS):
+            l, r = left[start:start + _PAIRS], right[start:start + _PAIRS]
+            settled = cell_pairs.box_in_reach(rows, l, r, radius * _LEAST_DEPTH)
+            outline = rows.column("l_outline").take(pa.array(l, mask=settled))
+            yield pa.RecordBatch.from_arrays([*cell_pairs.taken(rows, columns, l, r), outline], names=[*columns, "l_outline"])
+
+
 def _outline(ring: Column) -> Column:
     """A ring without repeated vertices in a row, the closing one included."""
     near = lambda v, i: F.get(ring, F.when(i == 0, F.size(ring) - 1).otherwise(i - 1))
@@ -120,10 +134,8 @@ def points_in_faceted_buffers(shapes: DataFrame, points: DataFrame, keep: list[s
     wide = F.least(F.col("l_xmax") - F.col("l_xmin"), F.col("l_ymax") - F.col("l_ymin")) > 2 * radius
     holes = F.when(wide, F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))))
     left = left.withColumns({"l_outline": _outline(F.element_at(parts, 1)), "l_holes": holes}).drop("l_geometry")
-    pairs = S.candidate_pairs(left, right, radius)
-    settled = S.whole_box_in_reach(radius * _LEAST_DEPTH)
     names = [*(f"l_{c}" for c in keep), *(f"r_{c}" for c in point_keep)]
-    pairs = pairs.select(*names, "r_xmin", "r_ymin", F.when(~settled, F.col("l_outline")).alias("l_outline"), "l_holes")
-    found = pairs.mapInArrow(_tested(names, radius), pairs.select(*names).schema)
+    schema = T.StructType([(left if c.startswith("l_") else right).schema[c] for c in names])
+    found = S.tested_pairs(left, right, radius, lambda pairs: _tested(names, radius)(_outlined(pairs, names, radius)), schema)
     others = shapes.where(~is_area)
     return found if others.isEmpty() else found.union(S.within_distance(S.shape_columns(others, "l_", keep), right, radius).select(*names))

@@ -90,6 +90,12 @@ def test_faceted_buffers_of_holes_lines_and_spots(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2), (2, 3), (3, 4)]
 
 
+def test_faceted_buffers_do_not_copy_outlines_into_pairs(spark):
+    found = points_in_faceted_buffers(layer(spark, [(1, "", "polygon", square(0, 0, 50))]), layer(spark, [(1, "", "point", [[(90, 20)]])]), ["objectid"], ["objectid"], 800.0)
+    assert [tuple(r) for r in found.collect()] == [(1, 1)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("recount", [2, 1000])
 def test_greedy_sites_match_a_plain_run(spark, recount):
     rng = random.Random(3)
