@@ -161,13 +161,20 @@ def min_radius_reaching_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blocks_per_amenity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each stop and park: block rows and distinct codes within 800 m."""
-    a = amenities(spark, tables_dir)
-    pair_rows = proximity.pairs(blocks(spark, tables_dir), a, RADIUS)
-    per_feature_code = pair_rows.groupBy(
-        F.col("layer"), F.col("feature_objectid").alias("objectid"), "mancodigo"
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    a = written(amenities(spark, tables_dir), "amenities")
+    b = blocks(spark, tables_dir)
+    # A code of a single block is new to a feature whenever its block is, so only
+    # codes of several blocks are told apart for each feature.
+    several = b.where(F.col("mancodigo").isNotNull()).groupBy("mancodigo").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    coded = b.join(several, "mancodigo", "left").withColumns({
+        "shared_code": F.when(F.col("rows").isNotNull(), F.col("mancodigo")),
+        "own_code": (F.col("mancodigo").isNotNull() & F.col("rows").isNull()).cast("int"),
+    })
+    near = S.within_distance(S.shape_columns(coded, "l_", ["objectid", "shared_code", "own_code"]), proximity.amenity_shapes(a), RADIUS)
+    per_feature_code = near.groupBy(F.col("r_layer").alias("layer"), F.col("r_objectid").alias("objectid"), "l_shared_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("l_own_code").alias("_own"))
     reach = per_feature_code.groupBy("layer", "objectid").agg(
-        F.sum("_n").alias("blocks"), F.count("mancodigo").alias("codes")
+        F.sum("_n").alias("blocks"), (F.sum("_own") + F.count("l_shared_code")).alias("codes")
     )
     zero = a.select("layer", "objectid", F.lit(0).alias("blocks"), F.lit(0).alias("codes"))
     return zero.unionByName(reach).groupBy("layer", "objectid").agg(

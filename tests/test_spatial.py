@@ -181,6 +181,16 @@ def test_radius_sweep_is_monotone(spark, small_layers):
     assert all(per_block[o][800] == c for o, c in multi.items())
 
 
+def test_reach_of_amenities_tells_codes_apart(spark, small_layers):
+    d, _, amenities = small_layers
+    reached = {(r.layer, r.objectid): [] for r in amenities.select("layer", "objectid").collect()}
+    for r in proximity_jobs.within_distance_join(spark, d).collect():
+        reached[r.layer, r.feature_objectid].append(r.mancodigo)
+    wanted = {k: (len(codes), len({*codes} - {None})) for k, codes in reached.items()}
+    assert {(r.layer, r.objectid): (r.blocks, r.codes) for r in proximity_jobs.blocks_per_amenity(spark, d).collect()} == wanted
+    assert any(blocks > codes for blocks, codes in wanted.values())
+
+
 def test_join_has_no_cartesian_product(spark, small_layers):
     _, blocks, amenities = small_layers
     plan = proximity.pairs(blocks, amenities, 800.0)._jdf.queryExecution().executedPlan().toString()
