@@ -181,6 +181,18 @@ def test_radius_sweep_is_monotone(spark, small_layers):
     assert all(per_block[o][800] == c for o, c in multi.items())
 
 
+def test_radius_sweep_matches_brute_force(spark, small_layers):
+    d, blocks, amenities = small_layers
+    shape = lambda r: (r.geometry.kind, [[(v.x, v.y) for v in p] for p in r.geometry.parts])
+    stops = [shape(r) for r in amenities.where("layer = 'sitp'").collect()]
+    counts = {(r.objectid, r.radius_m): r["count"] for r in proximity_jobs.radius_sweep_counts(spark, d).collect()}
+    for r in blocks.orderBy("objectid").limit(40).collect():
+        away = [BG.distance(shape(r), stop) for stop in stops]
+        for radius in (200, 400, 800, 1600):
+            sure, most = (sum(x <= radius + slack for x in away) for slack in (-0.001, 0.001))
+            assert sure <= counts[r.objectid, radius] <= most
+
+
 def test_reach_of_amenities_tells_codes_apart(spark, small_layers):
     d, _, amenities = small_layers
     reached = {(r.layer, r.objectid): [] for r in amenities.select("layer", "objectid").collect()}
