@@ -34,6 +34,17 @@ def _slices(weights: np.ndarray, most: int) -> Iterator[slice]:
         start = end
 
 
+def _boxes(rows: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """xmin, ymin, xmax, ymax of the left and of the right shapes."""
+    return tuple([_numbers(rows, f"{p}{side}") for side in ("xmin", "ymin", "xmax", "ymax")] for p in ("l_", "r_"))
+
+
+def _gap2(l_box: list[np.ndarray], r_box: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances between the boxes of pairs."""
+    gaps = (np.maximum(np.maximum(l_box[axis][left] - r_box[axis + 2][right], r_box[axis][right] - l_box[axis + 2][left]), 0.0) for axis in (0, 1))
+    return sum(gap * gap for gap in gaps)
+
+
 def candidates(batches: Iterator[pa.RecordBatch], keys: list[str], radius: float, cell: float) -> Iterator[Pairs]:
     """Rows and the numbers of left and right rows among them whose boxes lie within ``radius``.
 
@@ -55,19 +66,17 @@ def candidates(batches: Iterator[pa.RecordBatch], keys: list[str], radius: float
         lefts = np.flatnonzero(is_left & (rights[group] > 0))
         width = np.power(8.0, _numbers(rows, "level")) * cell
         at = dict(zip(keys, place))
-        l_box, r_box = ([_numbers(rows, f"{p}{side}") for side in ("xmin", "ymin", "xmax", "ymax")] for p in ("l_", "r_"))
+        l_box, r_box = _boxes(rows)
         for part in _slices(rights[group[lefts]], _BOX_PAIRS):
             some = lefts[part]
             n = rights[group[some]]
             left = np.repeat(some, n)
             right = np.arange(len(left)) + np.repeat(first[group[some]] - (np.cumsum(n) - n), n)
-            near, gap2 = np.ones(len(left), dtype=bool), 0.0
+            near = _gap2(l_box, r_box, left, right) <= radius * radius
+            left, right = left[near], right[near]
+            near = np.ones(len(left), dtype=bool)
             for axis, name in enumerate(("cx", "cy")):
-                l_low, l_high, r_low, r_high = l_box[axis][left], l_box[axis + 2][left], r_box[axis][right], r_box[axis + 2][right]
-                near &= np.floor(np.maximum(l_low, r_low - radius) / width[left]) == at[name][left]
-                gap = np.maximum(np.maximum(l_low - r_high, r_low - l_high), 0.0)
-                gap2 = gap2 + gap * gap
-            near &= gap2 <= radius * radius
+                near &= np.floor(np.maximum(l_box[axis][left], r_box[axis][right] - radius) / width[left]) == at[name][left]
             if near.any():
                 yield rows, left[near], right[near]
 
@@ -93,19 +102,51 @@ def taken(rows: pa.RecordBatch, names: list[str], left: np.ndarray, right: np.nd
 _MEASURED = [f"{p}{c}" for p in ("l_", "r_") for c in ("segs", "probes", "area", "xmin", "ymin", "xmax", "ymax")]
 
 
+def _measured_d2(rows: pa.RecordBatch, left: np.ndarray, right: np.ndarray, bound: float | None = None) -> np.ndarray:
+    """Squared distances of pairs, as ``pair_d2`` has them, for some pairs at a time."""
+    d2 = np.empty(len(left))
+    sizes = [np.diff(rows.column(f"{p}segs").offsets.to_numpy()) for p in ("l_", "r_")]
+    for part in _slices(sizes[0][left] + sizes[1][right], _SEGMENTS):
+        shapes = pa.RecordBatch.from_arrays(taken(rows, _MEASURED, left[part], right[part]), names=_MEASURED)
+        d2[part] = pair_d2(shapes, bound)
+    return d2
+
+
 def within(pairs: Iterator[Pairs], names: list[str], radius: float, with_distance: bool) -> Iterator[pa.RecordBatch]:
     """``names`` of the pairs at most ``radius`` apart, with their exact ``distance`` if asked for."""
     most = radius * radius
     for rows, left, right in pairs:
         d2 = np.zeros(len(left))
         open_ = np.arange(len(left)) if with_distance else np.flatnonzero(~box_in_reach(rows, left, right, radius))
-        sizes = [np.diff(rows.column(f"{p}segs").offsets.to_numpy()) for p in ("l_", "r_")]
-        for part in _slices(sizes[0][left[open_]] + sizes[1][right[open_]], _SEGMENTS):
-            some = open_[part]
-            shapes = pa.RecordBatch.from_arrays(taken(rows, _MEASURED, left[some], right[some]), names=_MEASURED)
-            d2[some] = pair_d2(shapes, None if with_distance else most)
+        d2[open_] = _measured_d2(rows, left[open_], right[open_], None if with_distance else most)
         near = d2 <= most
         columns = taken(rows, names, left[near], right[near])
         if with_distance:
             columns.append(pa.array(np.sqrt(d2[near])))
         yield pa.RecordBatch.from_arrays(columns, names=[*names, "distance"] if with_distance else names)
+
+
+def _first_vertices(rows: pa.RecordBatch, name: str, at: np.ndarray) -> list[np.ndarray]:
+    first = rows.column(name).offsets.to_numpy()[at]
+    return [rows.column(name).values.field(axis).to_numpy(zero_copy_only=False)[first] for axis in "xy"]
+
+
+def counted(pairs: Iterator[Pairs], names: list[str], radii: list[float], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """``names`` of left shapes and, as ``columns``, how many right shapes are at most each of the rising ``radii`` apart.
+
+    A pair is no nearer than its boxes and no farther apart than two of its vertices, so
+    it is only measured if one of the radii lies between.
+    """
+    bounds = np.square(np.asarray(radii, dtype=np.float64))
+    for rows, left, right in pairs:
+        (lx, ly), (rx, ry) = _first_vertices(rows, "l_probes", left), _first_vertices(rows, "r_probes", right)
+        radius = np.searchsorted(bounds, (lx - rx) ** 2 + (ly - ry) ** 2)  # the first that reaches
+        open_ = np.flatnonzero(np.searchsorted(bounds, _gap2(*_boxes(rows), left, right)) < radius)
+        radius[open_] = np.searchsorted(bounds, _measured_d2(rows, left[open_], right[open_]))
+        # The pairs of a left shape stand together.
+        first = np.flatnonzero(np.concatenate([[True], left[1:] != left[:-1]]))
+        shape = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(left))))
+        wide = len(bounds) + 1
+        counts = np.bincount(shape * wide + radius, minlength=len(first) * wide).reshape(-1, wide).cumsum(axis=1)
+        kept = taken(rows, names, left[first], right[first])
+        yield pa.RecordBatch.from_arrays([*kept, *(pa.array(counts[:, k]) for k in range(len(bounds)))], names=[*names, *columns])

@@ -234,3 +234,17 @@ def within_distance(left: DataFrame, right: DataFrame, radius: float, *,
     names = [field.name for field in kept]
     schema = T.StructType(kept + [T.StructField("distance", T.DoubleType())] * with_distance)
     return tested_pairs(left, right, r, lambda pairs: cell_pairs.within(pairs, names, r, with_distance), schema, cell)
+
+
+def counts_within(left: DataFrame, right: DataFrame, radii: list[int], cell: float | None = None) -> DataFrame:
+    """How many right shapes lie at planar distance ``<= radius`` of the left ones, for each of ``radii``.
+
+    Gives the left side's own columns and a column ``within_<radius>`` for each radius.
+    Shapes are counted where their cells are read, so no pair is ever a row.  A shape
+    may have several rows, whose counts add up; one with nothing in reach may have none.
+    """
+    radii = sorted(radii)
+    kept = [left.schema[c] for c in left.columns if c[2:] not in SHAPE_SUFFIXES]
+    names, columns = [field.name for field in kept], [f"within_{r}" for r in radii]
+    schema = T.StructType(kept + [T.StructField(c, T.LongType()) for c in columns])
+    return tested_pairs(left, right, radii[-1], lambda pairs: cell_pairs.counted(pairs, names, radii, columns), schema, cell)

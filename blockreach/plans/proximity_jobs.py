@@ -107,26 +107,22 @@ def rank_blocks_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def radius_sweep_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop counts per block row at 200, 400, 800 and 1600 m, from one join.
 
-    One join at the largest radius returns every pair with its distance; each
-    radius then counts the pairs within it, so the widest catchment is
-    scanned once instead of once per radius.
+    One join at the largest radius meets every pair once and counts it at each
+    radius that reaches; only the counts leave the join.
     """
     radii = [200, 400, 800, 1600]
     b = blocks(spark, tables_dir)
     stops = amenities(spark, tables_dir).where(F.col("layer") == config.STOP_LAYER)
-    pair_rows = proximity.pairs(b, stops, float(max(radii)), with_distance=True)
-    zero = b.select("objectid", "mancodigo", *[F.lit(0).alias(f"c{r}") for r in radii])
-    ones = pair_rows.select(
-        F.col("block_objectid").alias("objectid"), "mancodigo",
-        *[F.when(F.col("distance") <= F.lit(float(r)), 1).otherwise(0).alias(f"c{r}") for r in radii],
-    )
-    per_block = zero.unionByName(ones).groupBy("objectid", "mancodigo").agg(
-        *[F.sum(f"c{r}").alias(f"c{r}") for r in radii]
+    near = S.counts_within(proximity.block_shapes(b), proximity.amenity_shapes(stops), radii)
+    zero = b.select("objectid", "mancodigo", *[F.lit(0).alias(f"within_{r}") for r in radii])
+    found = near.withColumnsRenamed({"l_objectid": "objectid", "l_mancodigo": "mancodigo"})
+    per_block = zero.unionByName(found).groupBy("objectid", "mancodigo").agg(
+        *[F.sum(f"within_{r}").alias(f"within_{r}") for r in radii]
     )
     return per_block.select(
         "objectid", "mancodigo",
         F.explode(F.array(*[
-            F.struct(F.lit(r).alias("radius_m"), F.col(f"c{r}").cast("bigint").alias("count"))
+            F.struct(F.lit(r).alias("radius_m"), F.col(f"within_{r}").alias("count"))
             for r in radii
         ])).alias("_r"),
     ).select("objectid", "mancodigo", "_r.radius_m", "_r.count")

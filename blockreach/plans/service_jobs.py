@@ -43,7 +43,7 @@ def _text_member(name: str) -> Column:
 
 def service_layers(landed: DataFrame) -> DataFrame:
     """Landed features with usable geometry in EPSG:3116 and typed attributes."""
-    rows = ingest.decode(landed).where(F.col("reject_reason").isNull())
+    rows = ingest.usable(landed)
     names = {"mancodigo": "MANCODIGO", "nombre": "NOMBRE", "sector": "SECTOR"}
     rows = rows.withColumns({column: _text_member(name) for column, name in names.items()})
     rows = rows.withColumn("cupos", F.from_json("attributes", "CUPOS long")["CUPOS"])

@@ -40,6 +40,29 @@ def test_outlines_are_not_copied_into_pairs(spark):
     assert "Join" not in near._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("crowd", [3, 4_000])
+def test_counts_at_several_radii_match_distances(spark, crowd):
+    rng = random.Random(6)
+    at = lambda: (rng.uniform(0, 3000), rng.uniform(0, 3000))
+    left = [_square(*at(), rng.choice([20, 100, 9_000])) for _ in range(40)] + [_square(90_000, 0, 20)]
+    right = [("point", [[at()]]) if i % 2 else ("line", [[at(), at()]]) for i in range(60)]
+    radii = [0, 200, 800]
+    wanted = {(i, r): sum(BG.distance(a, b) <= r for b in right) for i, a in enumerate(left) for r in radii}
+    shapes = _shapes(spark, left, "l_"), _shapes(spark, right, "r_")
+    rows = S.tested_pairs(*shapes, 800.0, lambda pairs: cell_pairs.counted(pairs, ["l_id"], radii, ["a", "b", "c"]), "l_id long, a long, b long, c long", crowd=crowd).collect()
+    found = dict.fromkeys(wanted, 0)
+    for row in rows:
+        for r, n in zip(radii, row[1:]):
+            found[row.l_id, r] += n
+    assert found == wanted
+
+
+def test_counts_leave_the_join_without_pairs(spark):
+    stops = [("point", [[(x, y)]]) for x in range(10, 310, 10) for y in range(10, 310, 10)]
+    counts = S.counts_within(_shapes(spark, [_square(100, 100, 50)], "l_"), _shapes(spark, stops, "r_"), [500, 0])
+    assert [tuple(r) for r in counts.collect()] == [(0, 36, 900)]
+
+
 def test_boundaries_of_unlike_lengths_are_measured_together():
     rng = np.random.default_rng(2)
     sizes = [rng.integers(1, 30, 200) for _ in range(2)]

@@ -97,6 +97,13 @@ def test_rejects_partition_landed_features(spark):
     assert all(0 < r.share <= 1 for r in summary)
 
 
+def test_layers_decode_each_geometry_once(spark):
+    landed = landing_jobs.landed(spark, data_dir("sf0.001"))
+    for rows in (ingest.blocks_layer(landed), ingest.amenity_layers(landed), ingest.vertices(landed)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert not [line for line in plan if "Filter" in line and "from_json" in line]
+
+
 def test_layer_round_trip_keeps_srid_and_values(spark, tmp_path):
     d = data_dir("sf0.001")
     blocks = landing_jobs.blocks(spark, d)
